@@ -241,7 +241,11 @@ def form_features(spark: SparkSession, folder: str) -> DataFrame:
 def running_role_means(g: DataFrame, include_current: bool = True) -> DataFrame:
     """Per (team, role) entry: running means of points scored and allowed over
     the entries before it, and the entry itself when ``include_current``."""
-    e = role_entries(g, ["game_id", "loaded_at", "game_date"])
+    return running_entry_means(role_entries(g, ["game_id", "loaded_at", "game_date"]), include_current)
+
+
+def running_entry_means(e: DataFrame, include_current: bool = True) -> DataFrame:
+    """Running means over (team, role) entries with ``scored``/``allowed``."""
     e = number_history(e, ["team_id", "role"], HISTORY_ORDER)
     running = {}
     for c in ("scored", "allowed"):
