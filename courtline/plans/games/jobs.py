@@ -25,6 +25,8 @@ WIN_RATE_GAMES = 100
 STREAK_GAMES = 5
 TOURING_TEAM = 1610000000001
 MICROS_PER_DAY = 86_400_000_000
+# Position of a games row in its home team's history, kept as a tie-breaker.
+HOME_POS = "_home_pos"
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -193,18 +195,21 @@ def home_role_history(g: DataFrame, lookback: int = WIN_RATE_GAMES, streak: int
         "win_rate_home": F.avg("home_team_wins").over(w.rowsBetween(-lookback, -1)),
         "rest_days_home": F.datediff("game_date", F.lag("game_date").over(w)),
         "streak_home": F.sum("home_team_wins").over(w.rowsBetween(-streak, -1)),
-    }).drop("pos")
+    }).withColumnRenamed("pos", HOME_POS)
 
 
 def away_role_history(g: DataFrame, streak: int = STREAK_GAMES) -> DataFrame:
     """Per games row, over earlier rows of the same visitor: days since the
     previous one, and the home-win flag summed over up to ``streak`` rows (so
     it counts the visitor's away losses)."""
-    a = number_history(g, ["visitor_team_id"])
+    # Exact repeats tie on the history order; ordering them by their home
+    # position as well makes the first repeat first in both histories.
+    order = HISTORY_ORDER + ([HOME_POS] if HOME_POS in g.columns else [])
+    a = number_history(g, ["visitor_team_id"], order)
     return sequence_windows(a, ["visitor_team_id"], "pos", streak, recent=lambda w: {
         "rest_days_away": F.datediff("game_date", F.lag("game_date").over(w)),
         "streak_away": F.sum("home_team_wins").over(w.rowsBetween(-streak, -1)),
-    }).drop("pos")
+    }).drop("pos", HOME_POS)
 
 
 def form_table(g: DataFrame) -> DataFrame:
