@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Counting statistics that make up the efficiency score: added, then subtracted.
 EFFICIENCY_PLUS = ["pts", "reb", "ast", "stl", "blk"]
@@ -110,6 +111,6 @@ def two_decimals(c: str | Column) -> Column:
     return _two_decimals(_c(c).cast("double"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _two_decimals(values):
     return values.map(lambda v: None if v != v or v is None else format(v, ".2f"))
