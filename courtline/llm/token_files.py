@@ -3,8 +3,8 @@
 A token folder holds two Parquet tables. ``codebook`` gives the code length of each
 id, from the counts over all documents. ``documents`` has one independently
 decodable block per document: its code bits, how many ids they hold, and the bit
-offset of every 256th id. Files are numbered in ascending order of document id, and
-so are the documents in a file.
+offset of every 256th id. Files are numbered in ascending order of document id;
+``start`` orders the documents in a file and counts the ids before each.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
-                      tokenizer_file: str | None = None, end_id: int = END_ID, file_documents: int = 100_000) -> None:
+                      tokenizer_file: str | None = None, end_id: int = END_ID, file_documents: int = 20_000) -> None:
     """Write ``docs`` as a token folder at the new folder ``path``.
 
     A null text has only the end id. Documents without an id come first; rows with
@@ -95,11 +95,11 @@ def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", tex
                 ["file", "id", "n_ids", "bits", "checkpoints"])
 
     kind = encoded.schema["id"].dataType.simpleString()
+    in_order = Window.partitionBy("file").orderBy("id", F.xxhash64("bits")).rowsBetween(Window.unboundedPreceding, 0)
     (encoded.select(number.cast("int").alias("file"), "id", "ids")
      .mapInArrow(pack, f"file int, id {kind}, n_ids bigint, bits binary, checkpoints binary")
-     .repartitionById(n_files, F.col("file")).sortWithinPartitions("file", "id", F.xxhash64("bits"))
-     .withColumn("place", F.monotonically_increasing_id())
-     .write.parquet(f"{path}/documents"))
+     .withColumn("start", F.sum("n_ids").over(in_order) - F.col("n_ids"))
+     .write.partitionBy("file").parquet(f"{path}/documents"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -123,12 +123,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             yield pa.record_batch([*(batch.column(name) for name in ("id", "start", "n_ids")),
                                    pa.array(rows, pa.binary())], ["id", "start", "n_tokens", "ids"])
 
-    # Only sizes are summed over a file and over the files; the bits stay where they are read.
-    sizes = documents.groupBy("file").agg(F.sum("n_ids").alias("file_ids"))
+    sizes = documents.groupBy("file").agg(F.sum("n_ids").alias("file_ids"))  # one row per file
     before = sizes.select("file", (F.sum("file_ids").over(Window.orderBy("file")) - F.col("file_ids")).alias("before"))
-    in_file = Window.partitionBy("file").orderBy("place")
-    placed = (documents.join(F.broadcast(before), "file")
-              .withColumn("start", F.col("before") + F.sum("n_ids").over(in_file) - F.col("n_ids")))
+    placed = documents.join(F.broadcast(before), "file").withColumn("start", F.col("before") + F.col("start"))
     kind = documents.schema["id"].dataType.simpleString()
     return placed.select("id", "start", "n_ids", "bits", "checkpoints").mapInArrow(
         unpack, f"id {kind}, start bigint, n_tokens bigint, ids binary")
