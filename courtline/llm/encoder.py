@@ -23,60 +23,107 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 
+MARKS = dict.fromkeys((b".", b","))  # often at the end of a word, and always ids of their own
+GROUP = 1000
+
+
 class WordEncoder:
-    """Ids of whole texts, with the ids of up to ``keep_words`` different words kept at hand."""
+    """Ids of whole texts, with the ids of at least ``keep_words`` different words kept at hand.
+
+    ``with_places`` also gives the character of its word at which each id begins.
+    """
 
-    def __init__(self, tokenizer_file: str, keep_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, with_places: bool = False, keep_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.keep_words = keep_words
+        self.run = self.tokenizer.encode_batch if with_places else self.tokenizer.encode_batch_fast
+        self.with_places, self.keep_words = with_places, keep_words
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for piece, number in vocabulary.items() if piece.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[bytes, int] = {}
         self.first = np.zeros(1, np.int64)  # where each known word's ids begin in self.ids; one more for the end
         self.ids = np.zeros(0, np.uint32)
-        self.begins = np.zeros(0, np.int32)  # first character of each id in its word
+        self.begins = np.zeros(0, np.int32)
 
-    def learn(self, words: list[bytes], with_places: bool) -> None:
-        encode = self.tokenizer.encode_batch if with_places else self.tokenizer.encode_batch_fast
-        found = encode([word.decode() for word in words], add_special_tokens=False)
-        ids = [one.ids for one in found]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    def store(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray, begins: np.ndarray) -> None:
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())])
-        if with_places:
-            begins = (span[0] for one in found for span in one.offsets)
-            self.begins = np.concatenate([self.begins, np.fromiter(begins, np.int32, lengths.sum())])
-
-    def look_up(self, texts: list[bytes], with_places: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each id of the texts stands in ``self.ids``, the number of ids of each
-        word, and of each text."""
+        self.ids, self.begins = np.concatenate([self.ids, ids]), np.concatenate([self.begins, begins])
+
+    def encode_each(self, words: list[bytes]) -> None:
+        """Encode and store each word by itself."""
+        found = self.run([word.decode() for word in words], add_special_tokens=False)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        begins = [span[0] for one in found for span in one.offsets] if self.with_places else []
+        self.store(words, np.fromiter(chain.from_iterable(one.ids for one in found), np.uint32, lengths.sum()),
+                   lengths, np.array(begins, np.int32))
+
+    def encode_letters(self, words: list[bytes]) -> None:
+        """Encode and store words of letters in groups: each has one id that ends a word, its last."""
+        groups = [[word.decode() for word in words[at:at + GROUP]] for at in range(0, len(words), GROUP)]
+        for at, group, found in zip(range(0, len(words), GROUP), groups,
+                                    self.run([" ".join(group) for group in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+            if len(lengths) != len(group) or lengths.sum() != len(ids):
+                self.encode_each(words[at:at + GROUP])
+                continue
+            begins = np.zeros(0, np.int32)
+            if self.with_places:
+                word_starts = np.cumsum([0, *(len(word) + 1 for word in group[:-1])])
+                begins = np.array([span[0] for span in found.offsets], np.int32) - np.repeat(word_starts, lengths)
+            self.store(words[at:at + GROUP], ids, lengths, begins)
+
+    def learn(self, words: set[bytes]) -> None:
+        """Store the ids of new words; a word of letters with a mark behind it has the ids of both."""
+        marked = [word for word in words if word[-1:] in MARKS and word[:-1].decode().isalpha()]
+        single = (words.difference(marked) | {word[:-1] for word in marked} | MARKS.keys()) - self.places.keys()
+        letters = [word for word in single if word.decode().isalpha()]
+        self.encode_letters(letters)
+        self.encode_each(list(single.difference(letters)))
+        parts = np.array([self.places[part] for word in marked for part in (word[:-1], word[-1:])], np.int64)
+        take, lengths = self.spread(parts)
+        begins = np.zeros(0, np.int32)
+        if self.with_places:
+            shift = np.array([length for word in marked for length in (0, len(word.decode()) - 1)], np.int32)
+            begins = self.begins[take] + np.repeat(shift, lengths)
+        self.store(marked, self.ids[take], lengths.reshape(-1, 2).sum(axis=1), begins)
+
+    def spread(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of the words at ``places`` stand in ``self.ids``, and how many each word has."""
+        lengths = self.first[places + 1] - self.first[places]
+        ends = np.cumsum(lengths)
+        return np.arange(lengths.sum()) + np.repeat(self.first[places] - ends + lengths, lengths), lengths
+
+    def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of the texts stand in ``self.ids``, the number of ids of each
+        word, and the number of words of each text."""
         # Special tokens are the only strings whose case counts.
         split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         words = list(chain.from_iterable(split))
         if len(self.places) > self.keep_words:
             self.forget()
-        self.learn([word for word in set(words) if word not in self.places], with_places)
-        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        lengths = self.first[place + 1] - self.first[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        take = np.arange(ends[-1]) + np.repeat(self.first[place] - ends[:-1], lengths)
-        return take, lengths, np.diff(ends[np.cumsum([0, *map(len, split)])])
+        self.learn(set(words) - self.places.keys())
+        take, lengths = self.spread(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
+        return take, lengths, np.fromiter(map(len, split), np.int64, len(split))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the UTF-8 texts in order, and how many each text has."""
-        take, _, counts = self.look_up(texts, with_places=False)
-        return self.ids[take], counts
+        take, lengths, n_words = self.look_up(texts)
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[take], np.diff(ends[np.cumsum([0, *n_words])])
 
 
 @cache
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, with_places: bool = False) -> WordEncoder:
     """One encoder for each Python worker."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, with_places)
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], sized_by: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
