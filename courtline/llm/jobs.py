@@ -1,16 +1,19 @@
 """The text operators applied to whole tables: ``job(spark, folder)`` reads
-``<folder>/<table>.parquet`` and returns one row per document or page."""
+``<folder>/<table>.parquet`` and returns one row per document, page or line."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.llm.decontaminate import contamination_report
+from courtline.llm.html_text import main_text_report
 from courtline.llm.language import language_report
 from courtline.llm.licenses import license_report
 from courtline.llm.mixing import mixing_report
+from courtline.llm.personal_data import personal_data_report
 from courtline.llm.quality import quality_report
 from courtline.llm.simhash import duplicate_report
+from courtline.llm.token_counts import count_section_tokens
 from courtline.llm.token_files import token_file_report
 
 
@@ -18,6 +21,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal_data_report(table(spark, folder, "documents"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices and phrases in each document."""
     return license_report(table(spark, folder, "documents"))
@@ -38,6 +46,16 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     return language_report(table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    return main_text_report(table(spark, folder, "pages"))
+
+
+def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each line of each document, from one encoding of the whole text."""
+    return count_section_tokens(table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return duplicate_report(table(spark, folder, "documents"))
