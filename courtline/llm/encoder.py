@@ -33,7 +33,7 @@ class WordEncoder:
     ``with_places`` also gives the character of its word at which each id begins.
     """
 
-    def __init__(self, tokenizer_file: str, with_places: bool = False, keep_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, with_places: bool = False, keep_words: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -56,6 +56,10 @@ class WordEncoder:
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
         self.ids, self.begins = np.concatenate([self.ids, ids]), np.concatenate([self.begins, begins])
 
+    @staticmethod
+    def texts(words: list[bytes]) -> list[str]:
+        return b" ".join(words).decode().split(" ")
+
     def encode_each(self, words: list[bytes]) -> None:
         """Encode and store each word by itself."""
         found = self.run([word.decode() for word in words], add_special_tokens=False)
@@ -66,27 +70,27 @@ class WordEncoder:
 
     def encode_letters(self, words: list[bytes]) -> None:
         """Encode and store words of letters in groups: each has one id that ends a word, its last."""
-        groups = [[word.decode() for word in words[at:at + GROUP]] for at in range(0, len(words), GROUP)]
-        for at, group, found in zip(range(0, len(words), GROUP), groups,
-                                    self.run([" ".join(group) for group in groups], add_special_tokens=False)):
+        groups = [b" ".join(words[at:at + GROUP]).decode() for at in range(0, len(words), GROUP)]
+        for at, group, found in zip(range(0, len(words), GROUP), groups, self.run(groups, add_special_tokens=False)):
             ids = np.array(found.ids, np.uint32)
             lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
-            if len(lengths) != len(group) or lengths.sum() != len(ids):
+            if len(lengths) != len(words[at:at + GROUP]) or lengths.sum() != len(ids):
                 self.encode_each(words[at:at + GROUP])
                 continue
             begins = np.zeros(0, np.int32)
             if self.with_places:
-                word_starts = np.cumsum([0, *(len(word) + 1 for word in group[:-1])])
+                word_starts = np.cumsum([0, *(len(word) + 1 for word in group.split(" ")[:-1])])
                 begins = np.array([span[0] for span in found.offsets], np.int32) - np.repeat(word_starts, lengths)
             self.store(words[at:at + GROUP], ids, lengths, begins)
 
     def learn(self, words: set[bytes]) -> None:
         """Store the ids of new words; a word of letters with a mark behind it has the ids of both."""
-        marked = [word for word in words if word[-1:] in MARKS and word[:-1].decode().isalpha()]
-        single = (words.difference(marked) | {word[:-1] for word in marked} | MARKS.keys()) - self.places.keys()
-        letters = [word for word in single if word.decode().isalpha()]
+        ending = [word for word in words if word[-1:] in MARKS]
+        marked = [word for word, core in zip(ending, self.texts(ending)) if core[:-1].isalpha()]
+        single = list((words.difference(marked) | {word[:-1] for word in marked} | MARKS.keys()) - self.places.keys())
+        letters = [word for word, text in zip(single, self.texts(single)) if text.isalpha()]
         self.encode_letters(letters)
-        self.encode_each(list(single.difference(letters)))
+        self.encode_each(list(set(single).difference(letters)))
         parts = np.array([self.places[part] for word in marked for part in (word[:-1], word[-1:])], np.int64)
         take, lengths = self.spread(parts)
         begins = np.zeros(0, np.int32)

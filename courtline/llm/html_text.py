@@ -59,7 +59,7 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     def close_block() -> None:
         nonlocal linked
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            blocks.append((tuple(name for _, names in stack for name in names), text, linked))
+            blocks.append((tuple(name for tag, names in stack if tag not in INLINE for name in names), text, linked))
         parts.clear()
         linked = 0
 
@@ -110,7 +110,7 @@ def describe(pages: list[list[tuple[tuple[str, ...], str, int]]]) -> tuple[np.nd
             block[[name_place(name) for name in names]] = 1
             words = WORDS.findall(text.lower())
             places = np.bincount([crc32(word.encode()) % WORD_SIZE for word in words], minlength=WORD_SIZE)
-            block[NAME_SIZE:NAME_SIZE + WORD_SIZE] = places / max(1, len(words))
+            block[NAME_SIZE:NAME_SIZE + WORD_SIZE] = 0.3 * places / max(1, len(words))
             block[-3:] = np.log1p(len(words)) / 5, min(1.0, linked / len(text)), text[-1] in ".!?"
     return inputs, here
 
@@ -128,26 +128,34 @@ div class="consent"|div class="popup"|div class="modal"|div class="alert"|form|f
 div class="subscribe"|div class="signup"|div class="login"|div class="comment"|div class="comments"|section class="comments"
 div id="comments"|li class="comment"|div class="reply"|div class="share"|div class="social"|div class="tags"|div class="pagination"
 """.replace("\n", "|").strip("|").split("|")
+PLAIN = ["nav", "header", "footer", "aside", "form"]  # as common as all named ones together
 INSIDE = [name for name in AROUND if name.startswith(("aside", "div class", "form", "nav"))]
 
 
-def laid_out_page(rng: np.random.Generator) -> tuple[str, list[bool]]:
+def invented_words(rng: np.random.Generator, number: int = 2000) -> np.ndarray:
+    return np.array(["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(number)])
+
+
+def laid_out_page(rng: np.random.Generator, vocabulary: np.ndarray) -> tuple[str, list[bool]]:
     """A page of invented words, and for each of its blocks whether it is article text."""
     html, labels = ["<html><body>"], []
     pick = lambda names: names[rng.integers(len(names))]
-    words = lambda most: " ".join(map("w{}x".format, rng.integers(0, 5000, rng.integers(1, most))))
+    # Few different words in some blocks, on either side, so that single words don't decide.
+    words = lambda most: " ".join(vocabulary[(rng.integers(len(vocabulary)) + rng.zipf(
+        pick([1.2, 1.5, 2.5, 9]), rng.integers(1, most))) % len(vocabulary)])
 
     def around(names: list[str]) -> None:
         element = pick(names)
         blocks = rng.integers(1, 6)
         inner = pick(["li", "p", "div", "span"]) if blocks > 1 else "span"
-        texts = [f'<a href="/x">{words(4)}</a>' if rng.random() < 0.4 else words(pick([5, 15, 60])) for _ in range(blocks)]
+        texts = [f'<a href="/x">{words(4)}</a>' if rng.random() < 0.4 else words(pick([5, 15, 60])) + pick(["", "."])
+                 for _ in range(blocks)]
         labels.extend([False] * (1 if inner == "span" else blocks))
         html.append(f"<{element}>" + " ".join(f"<{inner}>{text}</{inner}>" for text in texts)
                     + f"</{element.split()[0]}>")
 
     for _ in range(rng.integers(0, 5)):
-        around(AROUND)
+        around(AROUND if rng.random() < 0.5 else PLAIN)
     element = pick(ARTICLE)
     html.append(f"<{element}>")
     if rng.random() < 0.8:
@@ -157,20 +165,21 @@ def laid_out_page(rng: np.random.Generator) -> tuple[str, list[bool]]:
         if rng.random() < 0.08:
             around(INSIDE)
         kind = pick(["p"] * 8 + ["h2", "li", "blockquote", "div", "pre", "td"])
-        html.append(f"<{kind}>{words(pick([4, 30, 120]))}.</{kind}>")
+        html.append(f"<{kind}>{words(pick([4, 30, 120]))}{pick(["", ".", "."])}</{kind}>")
         labels.append(True)
     html.append(f"</{element.split()[0]}>")
     for _ in range(rng.integers(0, 5)):
-        around(AROUND)
+        around(AROUND if rng.random() < 0.5 else PLAIN)
     return "".join(html), labels
 
 
-def train_labeller(n_pages: int = 640, batch: int = 32, rounds: int = 4, seed: int = 7) -> SequenceLabeller:
+def train_labeller(n_pages: int = 960, batch: int = 32, rounds: int = 8, seed: int = 7) -> SequenceLabeller:
     """Fit the labeller to laid-out pages."""
     rng = np.random.default_rng(seed)
+    vocabulary = invented_words(rng)
     batches = []
     for _ in range(n_pages // batch):
-        pages = [laid_out_page(rng) for _ in range(batch)]
+        pages = [laid_out_page(rng, vocabulary) for _ in range(batch)]
         inputs, here = describe([page_blocks(html) for html, _ in pages])
         target = np.zeros_like(here)
         for column, (_, labels) in enumerate(pages):

@@ -28,7 +28,8 @@ class SequenceLabeller:
 
     @classmethod
     def new(cls, n_inputs: int, n_hidden: int, rng: np.random.Generator) -> SequenceLabeller:
-        one = lambda: [rng.normal(0, n_inputs**-0.5, (n_inputs, 4 * n_hidden)),
+        # Inputs start without weight, so that one never seen in training has no effect.
+        one = lambda: [np.zeros((n_inputs, 4 * n_hidden)),
                        rng.normal(0, n_hidden**-0.5, (n_hidden, 4 * n_hidden)), np.zeros(4 * n_hidden)]
         values = [*one(), *one(), rng.normal(0, 0.1, 2 * n_hidden), np.zeros(1)]
         return cls([value.astype(np.float32) for value in values])
