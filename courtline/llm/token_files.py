@@ -102,8 +102,8 @@ def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", tex
      .write.partitionBy("file").parquet(f"{path}/documents"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(id, start, n_tokens, ids) of each document in a token folder.
+def read_token_files(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
+    """(id, start, n_tokens, ids) of each document in a token folder whose ids have type ``id_type``.
 
     ``start`` counts the ids of all documents before it, ``ids`` holds 32-bit
     integers in little-endian bytes.
@@ -111,7 +111,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     book = spark.read.parquet(f"{path}/codebook").toPandas()  # at most one row per id of the vocabulary
     lengths = np.zeros(int(book["id"].max()) + 1 if len(book) else 1, np.uint8)
     lengths[book["id"]] = book["bits"]
-    documents = spark.read.parquet(f"{path}/documents")
+    documents = spark.read.schema(
+        f"id {id_type}, n_ids bigint, bits binary, checkpoints binary, start bigint, file int").parquet(f"{path}/documents")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coded = CodeBook(lengths)
@@ -126,14 +127,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = documents.groupBy("file").agg(F.sum("n_ids").alias("file_ids"))  # one row per file
     before = sizes.select("file", (F.sum("file_ids").over(Window.orderBy("file")) - F.col("file_ids")).alias("before"))
     placed = documents.join(F.broadcast(before), "file").withColumn("start", F.col("before") + F.col("start"))
-    kind = documents.schema["id"].dataType.simpleString()
     return placed.select("id", "start", "n_ids", "bits", "checkpoints").mapInArrow(
-        unpack, f"id {kind}, start bigint, n_tokens bigint, ids binary")
+        unpack, f"id {id_type}, start bigint, n_tokens bigint, ids binary")
 
 
 def token_file_report(docs: DataFrame, **options) -> DataFrame:
     """Write ``docs`` as token files, read them back, and give each document's place, size and checksum."""
     path = run_dir(docs.sparkSession, "token-files")
     write_token_files(docs, path, **options)
-    return read_token_files(docs.sparkSession, path).select(
+    return read_token_files(docs.sparkSession, path, docs.schema["doc_id"].dataType.simpleString()).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

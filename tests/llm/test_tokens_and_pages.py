@@ -1,0 +1,87 @@
+"""Token files, token counts, codes and page texts by exact round trips and brute force."""
+
+from __future__ import annotations
+
+import zlib
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from courtline.llm.encoder import default_tokenizer
+from courtline.llm.html_text import (invented_words, laid_out_page, main_text_report, main_texts, page_blocks,
+                                     train_labeller)
+from courtline.llm.huffman import CodeBook, code_lengths
+from courtline.llm.token_counts import count_section_tokens
+from courtline.llm.token_files import token_file_report
+
+TEXTS = [(5, "Héllo wörld, it's 12.5 !!\nnext <|endoftext|> LINE..", [0, 3, 26]), (1, None, [0]), (2, "", []),
+         (9, "  lead\n\ntwo  words.\n", [2, 8]), (3, "word, " * 5000, [0, 7]), (9, "same id", [0]), (None, "no id", [0])]
+
+
+@pytest.mark.parametrize("n_symbols", [1, 2, 3, 700, 40_000])
+def test_codes_round_trip(n_symbols):
+    rng = np.random.default_rng(n_symbols)
+    ids = rng.zipf(1.2, 60_000) % n_symbols
+    lengths = code_lengths(np.bincount(ids, minlength=n_symbols), 16)
+    assert lengths.max() <= 16 and (0.5 ** lengths[lengths > 0].astype(float)).sum() <= 1
+    counts = rng.integers(1, 1500, 60)
+    ids = np.resize(ids, counts.sum())
+    book = CodeBook(lengths)
+    assert np.array_equal(book.unpack(*book.pack(ids, counts), counts), ids)
+
+
+def test_token_files_hold_every_document(spark):
+    docs = spark.createDataFrame(TEXTS, "doc_id long, text string, file array<int>").withColumn("start", F.lit("x"))
+    found = token_file_report(docs, file_documents=3).orderBy("start").collect()
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text, _ in TEXTS]
+    assert [row["doc_id"] for row in found] == [None, 1, 2, 3, 5, 9, 9]
+    assert [row["start"] for row in found] == np.cumsum([0, *(row["n_tokens"] for row in found)])[:-1].tolist()
+    checksum = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
+    assert (sorted((row["doc_id"] or 0, row["n_tokens"], row["ids_crc32"]) for row in found)
+            == sorted((doc_id or 0, len(ids), checksum(ids)) for doc_id, ids in encoded))
+    assert token_file_report(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("own_sections", [False, True])
+def test_tokens_go_to_the_section_of_their_first_character(spark, own_sections):
+    docs = spark.createDataFrame(TEXTS, "doc_id long, text string, s array<int>").where("doc_id is not null")
+    found = count_section_tokens(docs, F.col("s") if own_sections else None).collect()
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    expected = []
+    for doc_id, text, starts in TEXTS[:-1]:
+        text = text or ""
+        if not own_sections:
+            starts = [0, *(k + 1 for k, mark in enumerate(text) if mark == "\n")]
+        begins = [span[0] for span in tokenizer.encode(text, add_special_tokens=False).offsets]
+        expected += [(doc_id, number, low, high, sum(low <= begin < high for begin in begins))
+                     for number, (low, high) in enumerate(zip(starts, [*starts[1:], len(text)]))]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_page_blocks():
+    html = "<title>t</title><p>a &lt;b&gt; <b>c<br>d</b><div class='x y'>1 < 3</div><p>q<p>r<script>var p='<p>'</script>"
+    assert [(names, text) for names, text, _ in page_blocks(html)] == [
+        (("p",), "a <b> c d"), (("div", "x", "y"), "1 < 3"), (("p",), "q"), (("p",), "r")]
+
+
+def test_main_text(spark):
+    labeller = train_labeller()
+    rng = np.random.default_rng(1234)
+    vocabulary = invented_words(rng)
+    right = total = 0
+    for _ in range(100):
+        html, labels = laid_out_page(rng, vocabulary)
+        blocks = page_blocks(html)
+        kept = main_texts([html], labeller)[0].split("\n")
+        right += kept == [text for (_, text, _), label in zip(blocks, labels) if label]
+        total += 1
+    assert right / total > 0.9
+    page = ("<html><body><nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>First  &amp; best.</p></article>"
+            "<div class='comment'>I agree.</div><footer>&copy; Site.</footer></body></html>")
+    pages = spark.createDataFrame([(1, "u", page, 3), (2, None, None, 3), (3, "u", "", 3)],
+                                  "page_id int, url string, html string, text int")
+    found = {row["page_id"]: row["text"] for row in main_text_report(pages, labeller=labeller).collect()}
+    assert found == {1: "Title\nFirst & best.", 2: "", 3: ""}
