@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from courtline.functions import home_win_label
 from courtline.plans.box.jobs import (
-    game_seasons, player_means, star_table, team_totals, PRIOR_GAMES,
+    player_means, star_table, team_totals, PRIOR_GAMES,
 )
-from courtline.plans.common import box, games, number_history, standings, with_efficiency
+from courtline.plans.common import box, games, latest_games, number_history, standings, with_efficiency
 from courtline.plans.games.jobs import (
-    away_role_history, date_cut, default_cut_day, either_role_history, form_table, home_role_history,
+    away_role_history, either_role_history, form_table, home_role_history,
     running_role_means, team_games,
 )
 from courtline.plans.standings.jobs import standings_feature_table
@@ -99,31 +99,40 @@ FORECAST_FEATURES = [
 ]
 
 
+def stars_of_earlier_seasons(seasons: DataFrame, last_season: int, q: float = 0.8) -> DataFrame:
+    """(player_id, season): players whose mean efficiency over all earlier seasons is
+    above the ``q`` quantile of such means. ``seasons`` has sums per player and season."""
+    later = seasons.where(F.col("season") < last_season).select(
+        "player_id", "total", "n", F.explode(F.sequence(F.col("season") + 1, F.lit(last_season))).alias("season"))
+    means = later.groupBy("player_id", "season").agg((F.sum("total") / F.sum("n")).alias("mean")).where("mean is not null")
+    cuts = means.groupBy("season").agg(F.percentile_approx("mean", q, 10_000).alias("cut"))
+    return means.join(cuts, "season").where(F.col("mean") > F.col("cut")).select("player_id", "season")
+
+
 def forecast_features(g: DataFrame, b: DataFrame, st: DataFrame, lookback: int = PRIOR_GAMES) -> DataFrame:
-    """Per games row, features that use only earlier games, earlier box rows and
-    snapshots dated before the game day:
+    """Per game (its latest version), features that use only earlier games, earlier
+    box rows and snapshots dated before the game day:
 
     * prior_eff: the team's mean efficiency over its previous ``lookback`` games;
-    * stars: listed players who are stars by box rows of training-period games only;
+    * stars: players listed in the team's previous game who were stars by earlier seasons;
     * rank, rank change, win share: the latest snapshot strictly before the game day;
     * home win rate, rest days and home-win counts of each role (all prior);
     * prior win share and win streak over both roles, from completed games.
     """
+    g = latest_games(g)
     base = g.select(*GAME_KEYS, "pts_home", "pts_away", "home_team_wins")
-    # prior team efficiency over either role
-    e = with_efficiency(b)
-    tg = e.groupBy("game_id", "team_id").agg(F.avg("eff").alias("team_eff"))
-    tg = tg.join(game_seasons(g).select("game_id", "game_date"), "game_id")
+    e = with_efficiency(b).join(g.select("game_id", "season", "game_date"), "game_id")
+    last_season = g.agg(F.max("season")).first()[0] or 0
+    sums = e.groupBy("player_id", "season").agg(F.sum("eff").alias("total"), F.count("eff").alias("n")).where("n > 0")
+    stars = stars_of_earlier_seasons(sums, last_season).withColumn("star", F.lit(1))
+    tg = (e.join(stars, ["player_id", "season"], "left").groupBy("game_id", "team_id", "game_date")
+          .agg(F.avg("eff").alias("team_eff"),
+               F.count_distinct(F.when(F.col("star") == 1, F.col("player_id"))).alias("n_stars")))
     tg = number_history(tg, ["team_id"], ["game_date", "game_id"])
-    prior = sequence_windows(tg, ["team_id"], "pos", lookback, recent=lambda w: {
-        "prior_eff": F.avg("team_eff").over(w.rowsBetween(-lookback, -1))}).select("game_id", "team_id", "prior_eff")
-    # stars chosen before the training/test cut
-    cut_day = default_cut_day(date_cut(g))
-    early = game_seasons(g).where(F.col("game_date") < F.lit(cut_day)).select("game_id")
-    stars = star_table(player_means(b.join(early, "game_id", "left_semi")))
-    listed = (b.join(stars.select("player_id"), "player_id", "left_semi")
-              .groupBy("game_id", "team_id").agg(F.count_distinct("player_id").alias("stars")))
-    per_team = prior.join(listed, ["game_id", "team_id"], "left").fillna(0, ["stars"])
+    per_team = sequence_windows(tg, ["team_id"], "pos", lookback, recent=lambda w: {
+        "prior_eff": F.avg("team_eff").over(w.rowsBetween(-lookback, -1)),
+        "stars": F.max("n_stars").over(w.rowsBetween(-1, -1)),
+    }).select("game_id", "team_id", "prior_eff", "stars")
     out = attach_sides(base, per_team, ["prior_eff", "stars"], how="left").fillna(0, ["stars_home", "stars_away"])
     out = standings_feature_table(out, st, strict=True)
     out = away_role_history(home_role_history(out))
