@@ -66,7 +66,7 @@ def efficiency(prefix: str = "") -> Column:
 
 def home_win_label(home: str | Column = "pts_home", away: str | Column = "pts_away") -> Column:
     """1 if the home score is strictly higher, else 0 -- ties and missing scores give 0."""
-    return F.when(_c(home) > _c(away), F.lit(1)).otherwise(F.lit(0))
+    return F.when(nan_to_null(home) > nan_to_null(away), F.lit(1)).otherwise(F.lit(0))
 
 
 def minutes_format(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ them -- are ranked exactly.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ def exact_quantile(df: DataFrame, value: str | Column, q: float,
         n = int(first["n"])
         if n == 0:
             return None, 0
-        pos = q * (n - 1)
+        # In whole numbers: a floating-point position drifts by rows' worth of value on large tables.
+        pos = Fraction(q).limit_denominator(1_000_000) * (n - 1)
         k0, k1 = math.floor(pos), math.ceil(pos)
         lo, hi = first["b"]
         while True:
@@ -61,7 +63,7 @@ def exact_quantile(df: DataFrame, value: str | Column, q: float,
             F.min(F.when(F.col("upto") > k1, F.col("v"))).alias("v1"),
         ).first()
         v0, v1 = float(pick["v0"]), float(pick["v1"])
-        return v0 + (pos - k0) * (v1 - v0), n
+        return v0 + float(pos - k0) * (v1 - v0), n
     finally:
         vals.unpersist()
 

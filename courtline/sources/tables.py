@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from courtline.sources.schemas import SCHEMAS
 
@@ -31,19 +31,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     With ``schema``, columns are matched to the header **by name** (Spark's CSV
     reader would otherwise apply a schema by position). Without it, types are
     inferred from the whole file and ``overrides`` forces the type of named
-    columns, as a pandas ``dtype=`` mapping would.
+    columns, as a pandas ``dtype=`` mapping would. Values that don't fit a
+    declared type, such as ``NA`` in a number, load as null.
     """
     from pyspark.sql import functions as F
 
     reader = spark.read.option("header", True).option("escape", '"')
     if schema is None:
-        raw = reader.option("inferSchema", True).csv(path)
-        if overrides:
-            raw = raw.withColumns({c: F.col(c).cast(t) for c, t in overrides.items()})
-        return raw
+        inferred = reader.option("inferSchema", True).csv(path).schema
+        # Named columns are read as text first, so that leading zeros survive.
+        as_text = StructType([StructField(f.name, StringType() if f.name in (overrides or {}) else f.dataType)
+                              for f in inferred])
+        return reader.schema(as_text).csv(path).withColumns(
+            {c: F.col(c).try_cast(t) for c, t in (overrides or {}).items()})
     raw = reader.option("inferSchema", False).csv(path)
     return raw.select([
-        (F.col(f.name).cast(f.dataType) if f.name in raw.columns
+        (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
