@@ -31,16 +31,14 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text", language_
     Rows without a text or a language are not used; equal texts count once.
     """
     usable = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    pick = F.xxhash64(F.col(order_column).cast("string"))
-    per_language = Window.partitionBy("language").orderBy("pick")
-    # The picks are ranked without their texts; ties on the last pick let a few more in.
-    last = (usable.select(F.col(language_column).alias("language"), pick.alias("pick"))
-            .withColumn("place", F.row_number().over(per_language)).where(F.col("place") <= sample_texts)
-            .groupBy("language").agg(F.max("pick").alias("last")))
-    sample = (usable.join(F.broadcast(last), (F.col(language_column) == F.col("language")) & (pick <= F.col("last")))
-              .select("language", pick.alias("pick"), F.col(text_column).alias("text")))
-    sample = (sample.withColumn("place", F.row_number().over(per_language)).where(F.col("place") <= sample_texts)
-              .select("language", "text"))
+    sizes = usable.groupBy(F.col(language_column).alias("language")).agg(F.count("*").alias("n"))
+    pick = F.coalesce(F.xxhash64(F.col(order_column).cast("string")), F.lit(0))
+    # Half as many again as needed are drawn, then cut to the bound.
+    drawn = F.pmod(pick, F.lit(1 << 40)) / float(1 << 40) < 1.5 * sample_texts / F.col("n")
+    sample = (usable.join(F.broadcast(sizes), (F.col(language_column) == F.col("language")) & drawn)
+              .select("language", pick.alias("pick"), F.col(text_column).alias("text"))
+              .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("pick", "text")))
+              .where(F.col("place") <= sample_texts).select("language", "text"))
     texts: dict[str, set[str]] = {}
     for row in sample.toLocalIterator():
         texts.setdefault(row["language"], set()).add(letters_only(row["text"]))
