@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row greatest in ``order``.
 
-    Runs as a single hash aggregation with ``max_by``, which Spark combines on
+    Runs as a single aggregation with ``max_by``, which Spark combines on
     the map side, so a key repeated millions of times (a hot group of copies)
     is reduced inside each task before the shuffle. Rows tied in ``order`` must
     be identical for the choice to be deterministic.

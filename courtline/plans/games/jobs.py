@@ -19,6 +19,7 @@ from courtline.plans.common import (
     HISTORY_ORDER, completed, games, latest_games, number_history, role_entries,
 )
 from courtline.session import run_dir, write_table
+from courtline.sources.versions import VersionedTable
 
 CUT_QUANTILE = 0.8
 WIN_RATE_GAMES = 100
@@ -40,16 +41,9 @@ LATEST_COLUMNS = ["game_id", "game_date", "game_status_text", "home_team_id", "v
 def games_latest_version(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert the games feed into a curated table keyed by game_id, newer
     ``loaded_at`` winning, and return the table."""
-    path = out or run_dir(spark, "games_latest_version")
-    incoming = games(spark, folder)
-    try:
-        current = spark.read.parquet(path)
-    except Exception:  # first run: no curated table yet
-        current = None
-    merged = merge_latest(current, incoming.select(*(current.columns if current is not None else incoming.columns)),
-                          ["game_id"], ["loaded_at"])
-    staged = write_table(merged, f"{path}.next") if current is not None else merged
-    return write_table(staged, path).select(*LATEST_COLUMNS)
+    curated = VersionedTable(spark, out or run_dir(spark, "games_latest_version"))
+    merged = merge_latest(curated.read(), games(spark, folder), ["game_id"], ["loaded_at"])
+    return curated.write(merged).select(*LATEST_COLUMNS)
 
 
 def team_game_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,11 @@ from courtline.functions import home_win_label
 from courtline.models.game_models import outcome_model_baseline
 from courtline.plans.common import box, games, standings
 from courtline.plans.features.jobs import FORECAST_FEATURES, forecast_features
+from courtline.plans.games.jobs import games_latest_version
 from courtline.sources.tables import read_csv
+from courtline.sources.versions import VersionedTable
 from courtline.streaming import feeds
+from courtline.streaming.nightly import FEEDS, refresh
 
 
 def in_parts(spark, data_root, tmp_path, name, parts=3):
@@ -28,6 +31,39 @@ def test_streams_read_tables_stored_in_parts(spark, data_root, tmp_path, name, j
     assert key(job(spark, str(tmp_path))) == key(job(spark, f"{data_root}/sf0.001"))
 
 
+@pytest.mark.parametrize("name, job", [
+    ("games", feeds.games_stream_upsert), ("games", feeds.publications_per_day_stream),
+    ("game_details", feeds.box_stream_dedup), ("game_details", feeds.box_stream_team_totals),
+])
+def test_streams_resume_after_a_failed_batch(spark, data_root, tmp_path, monkeypatch, name, job):
+    in_parts(spark, data_root, tmp_path, name)
+    key = lambda frame: sorted(map(repr, frame.collect()))
+    run_to_end, out = feeds.run_to_end, str(tmp_path / "out")
+
+    def stop_after_second_write(rows, sink, checkpoint):
+        def failing(batch, epoch):
+            sink(batch, epoch)
+            if epoch == 1:
+                raise RuntimeError("stopped before the batch was committed")
+        run_to_end(rows, failing, checkpoint)
+
+    monkeypatch.setattr(feeds, "run_to_end", stop_after_second_write)
+    with pytest.raises(Exception, match="stopped before"):
+        job(spark, str(tmp_path), out)
+    monkeypatch.setattr(feeds, "run_to_end", run_to_end)
+    expected = key(job(spark, f"{data_root}/sf0.001"))
+    assert key(job(spark, str(tmp_path), out)) == expected
+    assert key(job(spark, str(tmp_path), out)) == expected
+
+
+def test_curated_games_keep_earlier_rows(spark, data_root, tmp_path):
+    table = spark.read.parquet(f"{data_root}/sf0.001/games.parquet")
+    for night, rows in enumerate([table.where("season % 2 = 0"), table.where("season % 2 = 1")]):
+        rows.write.parquet(f"{tmp_path}/{night}/games.parquet")
+        merged = games_latest_version(spark, f"{tmp_path}/{night}", f"{tmp_path}/curated")
+    assert merged.count() == table.select("game_id").distinct().count()
+
+
 def test_model_follows_its_table(spark, data_root, tmp_path):
     in_parts(spark, data_root, tmp_path, "games")
     first = outcome_model_baseline(spark, str(tmp_path)).first()
@@ -61,3 +97,19 @@ def test_csv_keeps_text_and_nulls_what_does_not_fit(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id,code,n\n1,007,NA\n2,010,5\n")
     found = read_csv(spark, str(tmp_path / "t.csv"), overrides={"code": "string", "n": "int"}).collect()
     assert [tuple(row) for row in found] == [(1, "007", None), (2, "010", 5)]
+
+
+def test_new_rows_start_a_new_night(spark, data_root, tmp_path):
+    for name in FEEDS:
+        in_parts(spark, data_root, tmp_path, name, 1)
+    out, steps = str(tmp_path / "out"), ["load_teams", "curated_games"]
+    night = lambda wanted: refresh(spark, str(tmp_path), out, wanted).collect()
+    night(steps[:1])  # stopped after the first step
+    first = night(steps)
+    assert [row["skipped"] for row in first] == [True, False]
+    curated = lambda: VersionedTable(spark, first[1]["path"]).read().count()
+    before = curated()
+    table = spark.read.parquet(f"{data_root}/sf0.001/games.parquet")
+    table.withColumn("game_id", -F.col("game_id")).write.mode("append").parquet(f"{tmp_path}/games.parquet")
+    assert [row["skipped"] for row in night(steps)] == [False, False]
+    assert curated() == 2 * before
