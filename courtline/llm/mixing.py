@@ -1,13 +1,13 @@
 """Mix documents towards target shares of tokens for several attributes at once.
 
-Token weights of the attribute combinations are raked (iterative proportional
-fitting) until every attribute's shares meet their targets; each document is then
-drawn with the probability its combination needs.
+A stated share of all tokens is kept. The sampling rates of the attribute
+combinations are raked (iterative proportional fitting) until the kept tokens of every
+attribute meet their targets; no rate exceeds 1, and where a value is too scarce for
+its target, the others make up for it. Combinations and rates stay Spark tables.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,56 +49,81 @@ def tempered_targets(cells: DataFrame, columns: list[str], power: float = 0.9,
     return targets
 
 
-def rake(weights: np.ndarray, places: list[np.ndarray], shares: list[np.ndarray], rounds: int = 200,
-         tolerance: float = 1e-9) -> np.ndarray:
-    """``weights`` of cells scaled until the sums over each attribute's values meet their shares.
+def with_goals(cells: DataFrame, name: str, value: Column, share: Column, total: float) -> DataFrame:
+    """``cells`` with ``goal_<name>``: how many of ``total`` tokens to take from all cells with the same ``value``.
 
-    ``places[k]`` holds each cell's value number for attribute k, ``shares[k]`` the
-    target of each value. Values without any cell are left out and the other shares
-    rescaled.
+    Goals are in proportion to ``share``, an expression over a ``value`` and its
+    ``size`` in tokens, but none exceeds the size; the other goals make up for it.
+    Cells at rate 0 do not count.
     """
-    fitted = weights / weights.sum()
-    present = [np.bincount(place, minlength=len(share)) > 0 for place, share in zip(places, shares)]
-    shares = [np.where(here, share, 0) / share[here].sum() for here, share in zip(present, shares)]
+    size = F.sum(F.when(F.col("rate") > 0, F.col("tokens"))).cast("double").alias("size")
+    sizes = write_table(cells.groupBy(value.alias("value")).agg(size).where("size > 0").withColumn("share", share),
+                        run_dir(cells.sparkSession, "mix-sizes"))
+    n_whole, scale = None, 0.0
+    while True:  # the scale only rises, so values taken whole stay so
+        whole = F.col("share") * scale >= F.col("size")
+        found, taken, shares = sizes.agg(F.count_if(whole), F.sum(F.when(whole, F.col("size")).otherwise(0.0)),
+                                         F.sum(F.when(~whole, F.col("share")))).first()
+        if found == n_whole or not shares:
+            break
+        n_whole, scale = found, (total - taken) / shares
+    goals = sizes.select("value", F.least("size", F.col("share") * scale).alias(f"goal_{name}"))
+    return cells.withColumn("value", value).join(goals, "value", "left").drop("value")
+
+
+def rake(cells: DataFrame, columns: tuple[str, ...], targets: dict[str, dict[str, float]] | None = None,
+         kept: float = 0.5, power: float = 0.9, rounds: int = 100, tolerance: float = 1e-3) -> DataFrame:
+    """``cells`` (``columns`` and ``tokens``) with ``rate``, the share of each cell's tokens to take.
+
+    About ``kept`` of all tokens are taken, and of these each attribute's values have
+    the shares in ``targets``, or by default shares that lift rare values: each
+    value's tokens to ``power``, rescaled. Cells without tokens have rate 1, and cells
+    of a value without a target rate 0. Rounds end when no rate moves by more than
+    ``tolerance``; targets that contradict each other are met as far as they go.
+    """
+    spark = cells.sparkSession
+    value, share, wanted = {}, {}, F.lit(True)
+    for name in columns:
+        value[name], share[name] = F.col(name), F.pow("size", F.lit(power))
+        if targets is not None:
+            named = {OTHER: 0.0} | targets[name]
+            value[name] = F.when(F.col(name).isin(*named), F.col(name)).otherwise(OTHER)
+            share[name] = F.create_map(*[F.lit(part) for pair in named.items() for part in pair])[F.col("value")]
+            wanted &= value[name].isin(*[key for key, part in named.items() if part > 0])
+    cells = write_table(cells.withColumn("rate", F.when(wanted, F.lit(float(kept))).otherwise(0.0)),
+                        run_dir(spark, "mix-cells"))
+    every, usable = cells.agg(F.sum("tokens"), F.sum(F.when(F.col("rate") > 0, F.col("tokens")))).first()
+    total = min(kept * (every or 0), usable or 0)
+    for name in columns:
+        cells = with_goals(cells, name, value[name], share[name], total)
+    cells = write_table(cells, run_dir(spark, "mix-goals"))
     for _ in range(rounds):
-        before = fitted
-        for place, share in zip(places, shares):
-            now = np.bincount(place, fitted, minlength=len(share))
-            fitted = fitted * np.divide(share, now, out=np.zeros_like(share), where=now > 0)[place]
-        if np.abs(fitted - before).max() < tolerance:
+        cells = cells.withColumn("before", F.col("rate"))
+        for name in columns:
+            valued = cells.withColumn("value", value[name])
+            lifts = valued.groupBy("value").agg(
+                F.try_divide(F.max(f"goal_{name}"), F.sum(F.col("tokens") * F.col("rate"))).alias("lift"))
+            lifted = F.least(F.lit(1.0), F.col("rate") * F.coalesce("lift", F.lit(1.0)))
+            cells = write_table(valued.join(lifts, "value").withColumn("rate", lifted).drop("value", "lift"),
+                                run_dir(spark, "mix-rates"))
+        if (cells.agg(F.max(F.abs(F.col("rate") - F.col("before")))).first()[0] or 0) <= tolerance:
             break
-    return fitted
+    return cells.select(*columns, "tokens", F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("rate")).alias("rate"))
 
 
 def draw_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None, columns: tuple[str, ...],
-                   id_column: str, text_column: str, seed: int) -> DataFrame:
+                   id_column: str, text_column: str, seed: int, kept: float) -> DataFrame:
     """Structs ``doc`` (the row of ``docs``) and ``mix`` (attributes, tokens, probability, sampled)."""
-    spark = docs.sparkSession
     attribute = lambda name: F.col(name).cast("string") if name in docs.columns else text_form(F.col(text_column))
     fields = [F.coalesce(attribute(name), F.lit(MISSING)).alias(name) for name in columns]
     size = F.size(tokens(F.col(text_column))).cast("long").alias("tokens")
     cells = write_table(docs.select(*fields, size).groupBy(*columns).agg(F.sum("tokens").alias("tokens")),
-                        run_dir(spark, "mix-cells"))
+                        run_dir(docs.sparkSession, "mix-cells"))
     if targets is None:
         targets = tempered_targets(cells, list(columns))
-    named = lambda name: F.when(F.col(name).isin(*targets[name]), F.col(name)).otherwise(OTHER)
-    # No more combinations than the targets' values allow reach the driver.
-    table = cells.groupBy(*[named(name).alias(name) for name in columns]).agg(F.sum("tokens").alias("tokens")).toPandas()
-    table["rate"] = 1.0
-    full = table[table["tokens"] > 0]
-    if len(full):
-        places, shares = [], []
-        for name in columns:
-            values = sorted(set(full[name]) | set(targets[name]))
-            places.append(full[name].map({value: at for at, value in enumerate(values)}).to_numpy())
-            shares.append(np.array([targets[name].get(value, 0.0) for value in values]))
-        size_of = full["tokens"].to_numpy(dtype=float)
-        ratio = rake(size_of, places, shares) / size_of
-        table.loc[full.index, "rate"] = ratio / ratio.max()
-    rates = spark.createDataFrame([tuple(row) for row in table[[*columns, "rate"]].itertuples(index=False)],
-                                  ", ".join(f"`to_{name}` string" for name in columns) + ", rate double")
-    row = docs.select(F.struct("*").alias("doc"), *fields, size)
-    rated = row.join(F.broadcast(rates), [named(name) == F.col(f"to_{name}") for name in columns], "left")
+    rates = rake(cells, columns, targets, kept).drop("tokens")
+    # Spark broadcasts the rates where they are few.
+    rated = docs.select(F.struct("*").alias("doc"), *fields, size).join(rates, list(columns), "left")
     chance = F.pmod(F.xxhash64(F.lit(seed), F.col("doc")[id_column].cast("string")), F.lit(1 << 30)) / float(1 << 30)
     return rated.select("doc", F.struct(*columns, "tokens", F.col("rate").alias("probability"),
                                         (chance < F.col("rate")).alias("sampled")).alias("mix"))
@@ -106,19 +131,20 @@ def draw_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None,
 
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
                   columns: tuple[str, ...] = ("source", "lang", "topic"), id_column: str = "doc_id",
-                  text_column: str = "text", seed: int = 42, only_sampled: bool = False) -> DataFrame:
+                  text_column: str = "text", seed: int = 42, only_sampled: bool = False,
+                  kept: float = 0.5) -> DataFrame:
     """``docs`` with struct column ``mix``, or only the sampled rows of ``docs`` as they are.
 
     ``mix`` holds the attributes, tokens, probability and whether the row is sampled.
     ``targets`` gives each attribute's values their shares of all tokens (by default
     tempered ones); values without a target count as ``(other)`` and nulls as
     ``(missing)``. An attribute that ``docs`` has no column for is the text's form.
-    Probabilities are the largest that keep the mix, so the scarcest combination is
-    taken whole. A draw depends on the seed and the id alone: rows with equal ids
+    About ``kept`` of all tokens are sampled, however rare the scarcest values are;
+    values too scarce for their share are taken whole. A draw depends on the seed and the id alone: rows with equal ids
     share it. Combinations without any token are taken whole. An empty table stays
     empty. A column of ``docs`` named ``mix`` is replaced.
     """
-    drawn = draw_documents(docs, targets, columns, id_column, text_column, seed)
+    drawn = draw_documents(docs, targets, columns, id_column, text_column, seed, kept)
     if only_sampled:
         return drawn.where("mix.sampled").select("doc.*")
     return drawn.select(*[F.col("doc")[name].alias(name) for name in docs.columns if name != "mix"], "mix")
