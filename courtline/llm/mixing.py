@@ -28,27 +28,6 @@ def text_form(text: Column) -> Column:
             .when(80 * (number_of("\n") + 1) > length, "lists").otherwise("prose"))
 
 
-def tempered_targets(cells: DataFrame, columns: list[str], power: float = 0.9,
-                     named: int = 1000) -> dict[str, dict[str, float]]:
-    """Target shares that lift rare values: each value's token share to ``power``, rescaled.
-
-    At most the ``named`` largest values of a column get a target of their own; the
-    rest share one target under ``(other)``.
-    """
-    targets = {}
-    for column in columns:
-        sizes = cells.groupBy(column).agg(F.sum("tokens").cast("double").alias("tokens")).where("tokens > 0")
-        total = sizes.agg(F.sum("tokens")).first()[0]
-        largest = {row[column]: row["tokens"] for row in
-                   sizes.orderBy(F.desc("tokens"), column).limit(named).toLocalIterator()}
-        rest = (total or 0) - sum(largest.values())
-        if rest > 1e-9 * (total or 1):
-            largest[OTHER] = largest.get(OTHER, 0) + rest
-        lifted = {value: (size / total) ** power for value, size in largest.items()}
-        targets[column] = {value: share / sum(lifted.values()) for value, share in lifted.items()}
-    return targets
-
-
 def with_goals(cells: DataFrame, name: str, value: Column, share: Column, total: float) -> DataFrame:
     """``cells`` with ``goal_<name>``: how many of ``total`` tokens to take from all cells with the same ``value``.
 
@@ -117,10 +96,7 @@ def draw_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None,
     attribute = lambda name: F.col(name).cast("string") if name in docs.columns else text_form(F.col(text_column))
     fields = [F.coalesce(attribute(name), F.lit(MISSING)).alias(name) for name in columns]
     size = F.size(tokens(F.col(text_column))).cast("long").alias("tokens")
-    cells = write_table(docs.select(*fields, size).groupBy(*columns).agg(F.sum("tokens").alias("tokens")),
-                        run_dir(docs.sparkSession, "mix-cells"))
-    if targets is None:
-        targets = tempered_targets(cells, list(columns))
+    cells = docs.select(*fields, size).groupBy(*columns).agg(F.sum("tokens").alias("tokens"))
     rates = rake(cells, columns, targets, kept).drop("tokens")
     # Spark broadcasts the rates where they are few.
     rated = docs.select(F.struct("*").alias("doc"), *fields, size).join(rates, list(columns), "left")
