@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.llm.decontaminate import contamination_report
 from courtline.llm.html_text import main_text_report
-from courtline.llm.language import language_report
+from courtline.llm.language import held_out, language_report
 from courtline.llm.licenses import license_report
 from courtline.llm.mixing import mixing_report
 from courtline.llm.personal_data import personal_data_report
 from courtline.llm.quality import quality_report
+from courtline.llm.quality_model import quality_score_report
 from courtline.llm.simhash import duplicate_report
 from courtline.llm.token_counts import count_section_tokens
 from courtline.llm.token_files import token_file_report
+from courtline.llm.vector_codes import vector_code_report
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +71,13 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of each document in a mix of sources, languages and text forms."""
     return mixing_report(table(spark, folder, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled documents that are not held out."""
+    return quality_score_report(table(spark, folder, "documents"), table(spark, folder, "labels"), held_out())
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compressed code and error of each embedding."""
+    return vector_code_report(table(spark, folder, "embeddings"))
