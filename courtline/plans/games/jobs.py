@@ -71,6 +71,22 @@ def head_to_head_record(spark: SparkSession, folder: str) -> DataFrame:
                 F.count(F.when(F.col("w") == F.col("team_b"), 1)).alias("wins_b")))
 
 
+def matchup_pair_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per game, the earlier meetings of its two teams in either role, and each one's share of wins."""
+    g = latest_games(games(spark, folder)).where(F.col("home_team_id") != F.col("visitor_team_id"))
+    lead = nan_to_null("pts_home") - nan_to_null("pts_away")
+    lead_a = F.when(F.col("home_team_id") < F.col("visitor_team_id"), lead).otherwise(-lead)
+    met = g.select("game_id", "game_date", F.least("home_team_id", "visitor_team_id").alias("team_a"),
+                   F.greatest("home_team_id", "visitor_team_id").alias("team_b"), lead_a.alias("lead"))
+    pair = ["team_a", "team_b"]
+    counts = {"meetings_before": F.col("lead").isNotNull(), "wins_a": F.col("lead") > 0, "wins_b": F.col("lead") < 0}
+    out = sequence_windows(number_history(met, pair, ["game_date", "game_id"]), pair, "pos", running={
+        name: (flag.cast("bigint"), "sum", False) for name, flag in counts.items()})
+    share = lambda wins: F.when(F.col("meetings_before") > 0, F.col(wins) / F.col("meetings_before"))
+    return out.select("game_id", "game_date", *pair, "meetings_before", share("wins_a").alias("win_share_a"),
+                      share("wins_b").alias("win_share_b"))
+
+
 def team_season_record(spark: SparkSession, folder: str) -> DataFrame:
     """Per team and season: games, wins, losses, home and road wins, points for and against."""
     e = role_entries(_completed_latest(spark, folder), ["season"])

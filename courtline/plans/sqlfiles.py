@@ -16,6 +16,7 @@ _LOCATIONS = {
     "courtline.plans.teams": "jobs",
     "courtline.plans.features": "jobs",
     "courtline.plans.housing": "jobs",
+    "courtline.plans.players": "jobs",
 }
 
 
