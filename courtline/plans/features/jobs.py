@@ -10,7 +10,9 @@ variant uses only information from before each game.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import home_win_label
@@ -19,8 +21,8 @@ from courtline.plans.box.jobs import (
 )
 from courtline.plans.common import box, games, latest_games, number_history, standings, with_efficiency
 from courtline.plans.games.jobs import (
-    away_role_history, either_role_history, form_table, home_role_history,
-    running_role_means, team_games,
+    away_role_history, either_role_history, home_role_history, running_role_means, team_games,
+    with_point_differentials,
 )
 from courtline.plans.standings.jobs import standings_feature_table
 from courtline.operators.sequence import sequence_windows
@@ -65,13 +67,21 @@ def player_features(spark: SparkSession, folder: str) -> DataFrame:
                                     for c in ("team_eff", "stars", "total_pts", "total_reb", "total_ast")])
 
 
-def game_features(g: DataFrame, b: DataFrame, st: DataFrame) -> DataFrame:
-    """The 17-feature table with its label, before dropping incomplete rows."""
-    base = g.select(*GAME_KEYS, "pts_home", "pts_away", "home_team_wins")
-    p = player_feature_table(base, b)
-    s = standings_feature_table(p, st)
-    f = form_table(s)
-    return f.select(*GAME_KEYS, *GAME_FEATURES, F.col("home_team_wins").alias(GAME_LABEL))
+def game_features(g: DataFrame, b: DataFrame, st: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 17-feature table with its label and the games columns in ``keep``, before dropping
+    incomplete rows.
+
+    Look-ups and histories read their input several times, so each step is written once as
+    a narrow table and the feeds are scanned only by the first step that needs them.
+    """
+    base = run_dir(g.sparkSession, "game_features")
+    rows = g.select(*GAME_KEYS, *keep, "pts_home", "pts_away", "home_team_wins")
+    box_columns = ["team_eff_home", "team_eff_away", "stars_home", "stars_away"]
+    p = write_table(player_feature_table(rows, b).select(*rows.columns, *box_columns), f"{base}/players")
+    s = write_table(standings_feature_table(p, st), f"{base}/standings")
+    h = write_table(home_role_history(s), f"{base}/home_history")
+    f = with_point_differentials(away_role_history(h))
+    return f.select(*GAME_KEYS, *keep, *GAME_FEATURES, F.col("home_team_wins").alias(GAME_LABEL))
 
 
 def clean_feature_table(df: DataFrame, features: list[str], label: str = GAME_LABEL) -> DataFrame:
@@ -88,6 +98,56 @@ def game_feature_table(spark: SparkSession, folder: str, out: str | None = None)
     return write_table(build_game_feature_table(spark, folder), out or run_dir(spark, "game_feature_table"))
 
 
+# ---------------------------------------------------------------- checks of the table
+
+def feature_moments_by_season(table: DataFrame) -> DataFrame:
+    """Per season and feature: rows, mean and population deviation, from one pass."""
+    wide = table.groupBy("season").agg(F.count(F.lit(1)).alias("n"), *[
+        F.struct(F.lit(c).alias("feature"), F.avg(c).alias("mean"), F.stddev_pop(c).alias("std_pop")).alias(c)
+        for c in GAME_FEATURES])
+    return wide.select("season", "n", F.inline(F.array(*GAME_FEATURES))).select("season", "feature", "n", "mean", "std_pop")
+
+
+def season_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and deviation of each feature of the game table, season by season."""
+    table = game_features(games(spark, folder), box(spark, folder), standings(spark, folder), ["season"])
+    return feature_moments_by_season(clean_feature_table(table, GAME_FEATURES))
+
+
+def single_feature_auc(table: DataFrame, ranges: int = 200) -> DataFrame:
+    """Per feature, the share of pairs of a win and a loss in which the win has the greater
+    value, ties counting half: 0.5 tells nothing, 0 and 1 tell the result.
+
+    Rows are first counted per value. Losses below a value are those below its range, from
+    a small table, and those inside it, so no task orders all values of a feature.
+    """
+    won = F.col(GAME_LABEL) == 1
+    values = (table.select(won.alias("won"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in GAME_FEATURES])))
+        .groupBy("feature", "value").agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")))
+    values = write_table(values, run_dir(table.sparkSession, "feature_values"))
+    cuts = values.groupBy("feature").agg(F.percentile_approx("value", [k / ranges for k in range(1, ranges)], 10_000).alias("cuts"))
+    place = F.size(F.filter("cuts", lambda cut: cut <= F.col("value")))
+    values = values.join(F.broadcast(cuts), "feature").withColumn("range", place).drop("cuts")
+    earlier = Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (values.groupBy("feature", "range").agg(F.sum("losses").alias("in_range"))
+               .select("feature", "range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("offset")))
+    inside = Window.partitionBy("feature", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("offset") + F.coalesce(F.sum("losses").over(inside), F.lit(0))
+    scored = values.join(F.broadcast(offsets), ["feature", "range"]).withColumn("below", below)
+    sums = scored.groupBy("feature").agg(
+        F.sum("wins").alias("wins"), F.sum("losses").alias("losses"),
+        F.sum(F.col("wins") * (F.col("below") + F.col("losses") / 2)).alias("pairs"))
+    names = table.sparkSession.createDataFrame([(c,) for c in GAME_FEATURES], "feature string")
+    auc = F.when(F.col("wins") * F.col("losses") > 0, F.col("pairs") / (F.col("wins").cast("double") * F.col("losses")))
+    return names.join(sums, "feature", "left").fillna(0, ["wins", "losses"]).select("feature", "wins", "losses", auc.alias("auc"))
+
+
+def feature_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each feature of the game table alone tells the result."""
+    return single_feature_auc(build_game_feature_table(spark, folder))
+
+
 # ---------------------------------------------------------------- forecasting variant
 
 FORECAST_FEATURES = [

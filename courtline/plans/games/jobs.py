@@ -222,10 +222,13 @@ def away_role_history(g: DataFrame, streak: int = STREAK_GAMES) -> DataFrame:
     }).drop("pos", HOME_POS)
 
 
-def form_table(g: DataFrame) -> DataFrame:
-    f = away_role_history(home_role_history(g))
+def with_point_differentials(g: DataFrame) -> DataFrame:
     diff = nan_to_null("pts_home") - nan_to_null("pts_away")
-    return f.withColumns({"point_diff_home": diff, "point_diff_away": -diff})
+    return g.withColumns({"point_diff_home": diff, "point_diff_away": -diff})
+
+
+def form_table(g: DataFrame) -> DataFrame:
+    return with_point_differentials(away_role_history(home_role_history(g)))
 
 
 def home_win_rate_prior(spark: SparkSession, folder: str) -> DataFrame:

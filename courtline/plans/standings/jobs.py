@@ -89,15 +89,20 @@ def standings_record_check(spark: SparkSession, folder: str, tolerance: float =
     return out.where(F.col("g_mismatch") | F.col("record_mismatch") | F.col("w_pct_bad"))
 
 
-def attach_snapshots(g: DataFrame, snaps: DataFrame, payload: list[str], strict: bool = False,
-                     names: dict[str, str] | None = None) -> DataFrame:
+def attach_snapshots(g: DataFrame, snaps: DataFrame, payload: list[str], strict: bool = False) -> DataFrame:
     """Give each games row both teams' latest snapshot not after (or strictly
-    before) the game day; payload columns get ``home_``/``away_`` prefixes."""
-    out = asof_join(g, snaps, ["home_team_id"], ["team_id"], "game_date", "snapshot_date", payload,
-                    prefix="home_", strict=strict)
-    out = asof_join(out, snaps, ["visitor_team_id"], ["team_id"], "game_date", "snapshot_date", payload,
-                    prefix="away_", strict=strict)
-    return out
+    before) the game day; payload columns get ``home_``/``away_`` prefixes.
+
+    Each team and day is looked up once, whichever side and however many games."""
+    sides = {"home": "home_team_id", "away": "visitor_team_id"}
+    days = g.select(F.inline(F.array(*[F.struct(F.col(team).alias("_team"), F.col("game_date").alias("_day"))
+                                       for team in sides.values()]))).distinct()
+    found = asof_join(days, snaps, ["_team"], ["team_id"], "_day", "snapshot_date", payload, prefix="_as_of_", strict=strict)
+    for side, team in sides.items():
+        of_side = found.select(F.col("_team").alias(team), F.col("_day").alias("game_date"),
+                               *[F.col(f"_as_of_{c}").alias(f"{side}_{c}") for c in payload])
+        g = g.join(of_side, [team, "game_date"], "left")
+    return g
 
 
 def _asof(spark: SparkSession, folder: str, strict: bool) -> DataFrame:

@@ -29,6 +29,20 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running courtline jobs")
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder of ``name`` under the shared folder as it is set, the same for all sessions
+    that use this setting. Without it, the folder lasts as long as the session's own."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/courtline/{name}"
+
+
+def finished_run(spark: SparkSession, folder: str, last_table: str) -> str | None:
+    """A run folder in ``folder`` whose ``last_table`` was written to its end, if there is one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{last_table}/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.globStatus(pattern)
+    return found[0].getPath().getParent().getParent().toString() if found else None
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/courtline/{name}/{uuid.uuid4().hex}"

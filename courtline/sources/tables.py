@@ -39,6 +39,16 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spark.read.schema(declared).parquet(table_path(folder, name))
 
 
+def data_state(spark: SparkSession, folder: str, tables: list[str]) -> tuple:
+    """The rows, files and latest change of the tables: what was derived from them
+    serves only while none of these differs."""
+    state: list = []
+    for name in tables:
+        files = read_table(spark, folder, name).select("_metadata.file_path", "_metadata.file_modification_time")
+        state += files.agg(F.count("*"), F.count_distinct("file_path"), F.max("file_modification_time")).first()
+    return tuple(state)
+
+
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 

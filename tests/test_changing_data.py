@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.functions import home_win_label
+from courtline.models import game_models
 from courtline.models.game_models import outcome_model_baseline
 from courtline.plans.common import box, games, standings
 from courtline.plans.features.jobs import FORECAST_FEATURES, forecast_features
@@ -113,3 +114,20 @@ def test_new_rows_start_a_new_night(spark, data_root, tmp_path):
     table.withColumn("game_id", -F.col("game_id")).write.mode("append").parquet(f"{tmp_path}/games.parquet")
     assert [row["skipped"] for row in night(steps)] == [False, False]
     assert curated() == 2 * before
+
+
+def test_boosted_model_serves_until_its_tables_change(spark, data_root, tmp_path, monkeypatch):
+    for name in ("games", "game_details", "standings"):
+        in_parts(spark, data_root, tmp_path, name, 1)
+    fit = lambda trees=2: game_models.fit_boosted(spark, str(tmp_path), game_models.BoostedSettings(trees=trees, depth=2))
+    fits, train = [], game_models.train_boosted
+    monkeypatch.setattr(game_models, "train_boosted", lambda *args: fits.append(1) or train(*args))
+    first, second = fit(), fit()
+    assert len(fits) == 1 and second.scaler == first.scaler
+    scores = lambda fitted: sorted(map(repr, game_models.boosted_predictions(fitted, fitted.table).select("game_id", "home_probability").collect()))
+    assert scores(first) == scores(second)
+    fit(trees=3)
+    table = spark.read.parquet(f"{data_root}/sf0.001/games.parquet").limit(1)
+    table.write.mode("append").parquet(f"{tmp_path}/games.parquet")
+    fit()
+    assert len(fits) == 3
