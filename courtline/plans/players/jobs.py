@@ -1,4 +1,5 @@
-"""Player jobs: form before each game, and team results with and without a player."""
+"""Player jobs: form before each game, team results with and without a player, and the
+box-score shares that explain a team's season."""
 
 from __future__ import annotations
 
@@ -70,3 +71,31 @@ def player_on_off_record(spark: SparkSession, folder: str) -> DataFrame:
         *[F.count(when(played, 1)).alias(f"games_{side}") for side, played in sides],
         *[F.avg(when(played, (F.col("margin") > 0).cast("int"))).alias(f"win_share_{side}") for side, played in sides],
         *[F.avg(when(played, F.col("margin"))).alias(f"margin_{side}") for side, played in sides])
+
+
+# ---------------------------------------------------------------- team efficiency
+
+SHARE_STATS = ["fgm", "fga", "fg3m", "ftm", "fta", "oreb", "dreb", "tov"]
+
+
+def team_advanced_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and season: points scored and allowed per 100 possessions, and the shares of
+    shooting, turnovers, rebounds and free throws, over games with box rows of both sides."""
+    per_player = merged_box(box(spark, folder), ["game_id", "team_id", "player_id"], SHARE_STATS)
+    totals = per_player.groupBy("game_id", "team_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in SHARE_STATS])
+    opponents = totals.select("game_id", F.col("team_id").alias("opponent_id"), *[F.col(c).alias(f"o_{c}") for c in SHARE_STATS])
+    sums = (team_results(games(spark, folder)).join(totals, ["game_id", "team_id"]).join(opponents, ["game_id", "opponent_id"])
+            .groupBy("team_id", "season").agg(F.count(F.lit(1)).alias("games"), *[
+                F.sum(c).alias(c) for c in ["scored", "allowed", *SHARE_STATS, *[f"o_{c}" for c in SHARE_STATS]]]))
+    c = lambda name: F.col(name)
+    possessions = lambda side: c(f"{side}fga") + 0.44 * c(f"{side}fta") - c(f"{side}oreb") + c(f"{side}tov")
+    share = lambda part, whole: F.try_divide(part, whole)  # null where the whole is 0
+    return sums.select(
+        "team_id", "season", "games", possessions("").alias("possessions"),
+        share(100 * c("scored"), possessions("")).alias("off_rating"),
+        share(100 * c("allowed"), possessions("o_")).alias("def_rating"),
+        share(c("fgm") + 0.5 * c("fg3m"), c("fga")).alias("efg_pct"),
+        share(c("tov"), c("fga") + 0.44 * c("fta") + c("tov")).alias("tov_pct"),
+        share(c("oreb"), c("oreb") + c("o_dreb")).alias("oreb_pct"),
+        share(c("ftm"), c("fga")).alias("ft_rate"))

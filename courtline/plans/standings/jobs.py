@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.functions import plain_decimal, strip_ws
+from courtline.functions import day_of, plain_decimal, strip_ws
 from courtline.operators.asof import asof_join
-from courtline.plans.common import games, snapshots, standings
+from courtline.plans.common import completed, games, latest_games, role_entries, snapshots, standings
 
 
 def ranked_snapshots(st: DataFrame) -> DataFrame:
@@ -89,6 +89,30 @@ def standings_record_check(spark: SparkSession, folder: str, tolerance: float =
     return out.where(F.col("g_mismatch") | F.col("record_mismatch") | F.col("w_pct_bad"))
 
 
+def standings_results_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot beside its team's games and wins of the season, dated before its day
+    and up to it, and whether its own figures include that day.
+
+    Results are counted per team and day first, so a window holds a season's days, not games."""
+    met = completed(latest_games(games(spark, folder))).where(F.col("home_team_id") != F.col("visitor_team_id"))
+    per_day = (role_entries(met, ["season", "game_date"]).groupBy("team_id", "season", F.col("game_date").alias("day"))
+               .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("scored") > F.col("allowed")).alias("wins")))
+    snaps = standings(spark, folder).dropDuplicates().select(
+        "team_id", F.substring("season_id", 2, 10).try_cast("int").alias("season"), day_of("standings_date").alias("day"),
+        F.lit(0).cast("bigint").alias("games"), F.lit(0).cast("bigint").alias("wins"), F.struct("standings_date", "g", "w").alias("snapshot"))
+    season = Window.partitionBy("team_id", "season").orderBy(F.unix_date("day"))
+    total = lambda c, last: F.coalesce(F.sum(c).over(season.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
+    out = snaps.unionByName(per_day, allowMissingColumns=True).withColumns({
+        "games_before": total("games", -1), "wins_before": total("wins", -1),
+        "games_through": total("games", 0), "wins_through": total("wins", 0)}).where("snapshot IS NOT NULL")
+    equal = lambda when: (F.col("snapshot.g").eqNullSafe(F.col(f"games_{when}"))
+                          & F.col("snapshot.w").eqNullSafe(F.col(f"wins_{when}")))
+    includes = (F.when(equal("before") & equal("through"), "same").when(equal("before"), "no")
+                .when(equal("through"), "yes").otherwise("mismatch"))
+    return out.select("team_id", "snapshot.standings_date", "snapshot.g", "snapshot.w", "games_before", "wins_before",
+                      "games_through", "wins_through", includes.alias("includes_day"))
+
+
 def attach_snapshots(g: DataFrame, snaps: DataFrame, payload: list[str], strict: bool = False) -> DataFrame:
     """Give each games row both teams' latest snapshot not after (or strictly
     before) the game day; payload columns get ``home_``/``away_`` prefixes.
