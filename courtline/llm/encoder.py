@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, compress
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 
-MARKS = dict.fromkeys((b".", b","))  # often at the end of a word, and always ids of their own
+MARKS = punctuation.encode()  # behind letters, they always have ids of their own
 GROUP = 1000
 
 
@@ -70,34 +71,42 @@ class WordEncoder:
 
     def encode_letters(self, words: list[bytes]) -> None:
         """Encode and store words of letters in groups: each has one id that ends a word, its last."""
-        groups = [b" ".join(words[at:at + GROUP]).decode() for at in range(0, len(words), GROUP)]
-        for at, group, found in zip(range(0, len(words), GROUP), groups, self.run(groups, add_special_tokens=False)):
+        split = [words[at:at + GROUP] for at in range(0, len(words), GROUP)]
+        groups = [b" ".join(group).decode() for group in split]
+        learned, others = [], []
+        for group, text, found in zip(split, groups, self.run(groups, add_special_tokens=False)):
             ids = np.array(found.ids, np.uint32)
             lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
-            if len(lengths) != len(words[at:at + GROUP]) or lengths.sum() != len(ids):
-                self.encode_each(words[at:at + GROUP])
+            if len(lengths) != len(group) or lengths.sum() != len(ids):
+                others += group
                 continue
             begins = np.zeros(0, np.int32)
             if self.with_places:
-                word_starts = np.cumsum([0, *(len(word) + 1 for word in group.split(" ")[:-1])])
+                word_starts = np.cumsum([0, *(len(word) + 1 for word in text.split(" ")[:-1])])
                 begins = np.array([span[0] for span in found.offsets], np.int32) - np.repeat(word_starts, lengths)
-            self.store(words[at:at + GROUP], ids, lengths, begins)
-
-    def learn(self, words: set[bytes]) -> None:
-        """Store the ids of new words; a word of letters with a mark behind it has the ids of both."""
-        ending = [word for word in words if word[-1:] in MARKS]
-        marked = [word for word, core in zip(ending, self.texts(ending)) if core[:-1].isalpha()]
-        single = list((words.difference(marked) | {word[:-1] for word in marked} | MARKS.keys()) - self.places.keys())
-        letters = [word for word, text in zip(single, self.texts(single)) if text.isalpha()]
-        self.encode_letters(letters)
-        self.encode_each(list(set(single).difference(letters)))
-        parts = np.array([self.places[part] for word in marked for part in (word[:-1], word[-1:])], np.int64)
-        take, lengths = self.spread(parts)
+            learned.append((group, ids, lengths, begins))
+        if learned:
+            known, *arrays = zip(*learned)
+            self.store(list(chain.from_iterable(known)), *map(np.concatenate, arrays))
+        self.encode_each(others)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Store the ids of new words; letters with marks behind them have the ids of both."""
+        cores = [word.rstrip(MARKS) for word in words]
+        ending = [(word, core) for word, core in zip(words, cores) if core and len(core) < len(word)]
+        marked = [pair for pair, text in zip(ending, self.texts([core for _, core in ending])) if text.isalpha()]
+        parts = [(core, word[len(core):]) for word, core in marked]
+        whole = [word for word, _ in marked]
+        single = list(set(words).difference(whole).union(chain.from_iterable(parts)) - self.places.keys())
+        alphabetic = [text.isalpha() for text in self.texts(single)]
+        self.encode_letters(list(compress(single, alphabetic)))
+        self.encode_each([word for word, letters in zip(single, alphabetic) if not letters])
+        take, lengths = self.spread(np.fromiter(map(self.places.__getitem__, chain.from_iterable(parts)), np.int64, 2 * len(parts)))
         begins = np.zeros(0, np.int32)
         if self.with_places:
-            shift = np.array([length for word in marked for length in (0, len(word.decode()) - 1)], np.int32)
+            shift = np.array([length for core, _ in parts for length in (0, len(core.decode()))], np.int32)
             begins = self.begins[take] + np.repeat(shift, lengths)
-        self.store(marked, self.ids[take], lengths.reshape(-1, 2).sum(axis=1), begins)
+        self.store(whole, self.ids[take], lengths.reshape(-1, 2).sum(axis=1), begins)
 
     def spread(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of the words at ``places`` stand in ``self.ids``, and how many each word has."""
@@ -108,14 +117,20 @@ class WordEncoder:
     def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the ids of the texts stand in ``self.ids``, the number of ids of each
         word, and the number of words of each text."""
+        whole = pa.array(texts, pa.binary()).cast(pa.large_string())
         # Special tokens are the only strings whose case counts.
-        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        words = list(chain.from_iterable(split))
+        whole = pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole))
+        split = pc.ascii_split_whitespace(whole)
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.cast(pa.large_binary()).to_pylist()
         if len(self.places) > self.keep_words:
             self.forget()
-        self.learn(set(words) - self.places.keys())
-        take, lengths = self.spread(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
-        return take, lengths, np.fromiter(map(len, split), np.int64, len(split))
+        self.learn([word for word in words if word not in self.places])
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[found.indices.to_numpy()]
+        real = places != self.places.get(b"")  # white space at either end of a text leaves an empty word there
+        ends = np.concatenate([[0], np.cumsum(real)])
+        take, lengths = self.spread(places[real])
+        return take, lengths, np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the UTF-8 texts in order, and how many each text has."""

@@ -9,6 +9,7 @@ offset of every 256th id. Files are numbered in ascending order of document id;
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,17 +29,35 @@ def lists(column: pa.Array, dtype: str) -> list[np.ndarray]:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """(id, ids) with the ids of each ``text``, the end id last, as 32-bit integers in little-endian bytes."""
+    """(id, n_ids, ids) with the ids of each ``text``, the end id last, as 32-bit integers in little-endian bytes."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        for batch in in_parts(batches, "text"):
+        for batch in in_parts(batches, "text", 12_000_000):
             ids, counts = encoder.encode(utf8(batch.column("text")))
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4").tobytes()
             ends = 4 * np.cumsum(counts + 1)
             rows = [ids[end - 4 * (count + 1):end] for end, count in zip(ends.tolist(), counts.tolist())]
-            yield pa.record_batch([batch.column("id"), pa.array(rows, pa.binary())], ["id", "ids"])
+            yield pa.record_batch([batch.column("id"), pa.array(counts + 1), pa.array(rows, pa.binary())], ["id", "n_ids", "ids"])
 
-    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary")
+    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, n_ids bigint, ids binary")
+
+
+def file_starts(sizes: DataFrame, file_ids: int) -> list:
+    """The smallest document id of every file but the first, so that a file holds about
+    ``file_ids`` token ids. ``sizes`` has (id, n_ids) of each document.
+
+    Documents are dealt into many ranges of ids; neighbouring ranges share a file until it is full."""
+    total = sizes.agg(F.sum("n_ids")).first()[0] or 0
+    ranges = (sizes.where("id IS NOT NULL").repartitionByRange(1 + 4 * total // file_ids, "id")
+              .groupBy(F.spark_partition_id()).agg(F.min("id").alias("first"), F.sum("n_ids").alias("n_ids"))
+              .orderBy("first").collect())  # a few rows for each file to write
+    starts, held = [], 0
+    for one in ranges:
+        if held and held + one["n_ids"] > file_ids:
+            starts.append(one["first"])
+            held = 0
+        held += one["n_ids"]
+    return starts
 
 
 def count_ids(encoded: DataFrame) -> np.ndarray:
@@ -60,12 +79,12 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
-                      tokenizer_file: str | None = None, end_id: int = END_ID, file_documents: int = 20_000) -> None:
+                      tokenizer_file: str | None = None, end_id: int = END_ID, file_ids: int = 20_000_000) -> None:
     """Write ``docs`` as a token folder at the new folder ``path``.
 
     A null text has only the end id. Documents without an id come first; rows with
-    equal ids follow each other. About ``file_documents`` documents go to a file.
-    Other columns are ignored. An empty table gives an empty folder of both tables.
+    equal ids follow each other. A file holds about ``file_ids`` token ids. Other
+    columns are ignored. An empty table gives an empty folder of both tables.
     """
     spark = docs.sparkSession
     plain = run_dir(spark, "token-ids")
@@ -78,10 +97,7 @@ def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", tex
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist())), "id int, bits int").coalesce(1).write.parquet(
         f"{path}/codebook")
 
-    n_files = max(1, -(-encoded.count() // file_documents))
-    cuts = encoded.approxQuantile("id", [k / n_files for k in range(1, n_files)], 0.1 / n_files) if n_files > 1 else []
-    # Documents up to a cut go to the files before it.
-    number = sum((F.when(F.col("id") > F.lit(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
+    starts = file_starts(encoded.select("id", "n_ids"), file_ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = CodeBook(lengths)
@@ -89,14 +105,15 @@ def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", tex
             rows = lists(batch.column("ids"), "<u4")
             counts = np.fromiter(map(len, rows), np.int64, len(rows))
             blocks, checkpoints = book.pack(np.concatenate(rows), counts)
+            files = [0 if one is None else bisect_right(starts, one) for one in batch.column("id").to_pylist()]
             yield pa.record_batch(
-                [batch.column("file"), batch.column("id"), pa.array(counts), pa.array(blocks, pa.binary()),
+                [pa.array(files, pa.int32()), batch.column("id"), pa.array(counts), pa.array(blocks, pa.binary()),
                  pa.array([one.astype("<i4").tobytes() for one in checkpoints], pa.binary())],
                 ["file", "id", "n_ids", "bits", "checkpoints"])
 
     kind = encoded.schema["id"].dataType.simpleString()
     in_order = Window.partitionBy("file").orderBy("id", F.xxhash64("bits")).rowsBetween(Window.unboundedPreceding, 0)
-    (encoded.select(number.cast("int").alias("file"), "id", "ids")
+    (encoded.select("id", "ids")
      .mapInArrow(pack, f"file int, id {kind}, n_ids bigint, bits binary, checkpoints binary")
      .withColumn("start", F.sum("n_ids").over(in_order) - F.col("n_ids"))
      .write.partitionBy("file").parquet(f"{path}/documents"))
