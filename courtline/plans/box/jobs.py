@@ -115,10 +115,16 @@ def top_players_by_season(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 
 def top_single_games(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` highest single-game efficiency scores (distinct rows)."""
-    e = with_efficiency(box(spark, folder).dropDuplicates()).where(F.col("eff").isNotNull())
-    order = [F.desc("eff"), F.asc("game_id"), F.asc("team_id"), F.asc("player_id")]
-    top = e.orderBy(*order).limit(k).select("game_id", "team_id", "player_id", "player_name", "eff")
+    """The ``k`` highest single-game efficiency scores (distinct rows).
+
+    The top ``k`` scores are found from narrow rows; only rows with one of them are
+    compared as a whole."""
+    e = with_efficiency(box(spark, folder)).where(F.col("eff").isNotNull())
+    keys = ["eff", "game_id", "team_id", "player_id"]
+    order = [F.desc("eff"), *keys[1:]]
+    highest = e.select(keys).distinct().orderBy(*order).limit(k)
+    top = (e.join(F.broadcast(highest), keys, "left_semi").dropDuplicates().orderBy(*order).limit(k)
+           .select("game_id", "team_id", "player_id", "player_name", "eff"))
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))) \
         .select("rank", "game_id", "team_id", "player_id", "player_name", "eff")
 
