@@ -67,32 +67,80 @@ class LinearChain:
                     np.sqrt(squares[k] / (1 - 0.99**number)) + 1e-8)
         return cls(values[0].astype(np.float32), values[1].astype(np.float32))
 
-    def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The best label of every token. All sequences take each Viterbi step together, longest first."""
+    def decode(self, features: np.ndarray, lengths: np.ndarray, piece: int = 200) -> np.ndarray:
+        """The best label of every token, found by Viterbi steps that all sequences take together.
+
+        Sequences longer than ``piece`` are cut into pieces that are read side by side,
+        once for each label that the token before may have; the best labels at the cuts
+        follow from those scores, so the result is that of the uncut sequence.
+        """
         n_labels = len(self.moves)
         scores = np.zeros((n_labels, len(features)), np.float32)
         for column in features.T:
             scores += self.weights.T[:, column]
-        order = np.argsort(-lengths, kind="stable")
-        first, length = (np.cumsum(lengths) - lengths)[order], lengths[order]
-        n_open = np.searchsorted(-length, -np.arange(length.max(initial=0)), side="left")
-        came_from = np.zeros((n_labels, len(features)), np.int8)
-        best = scores[:, first]
-        for t in range(1, len(n_open)):
-            token = first[:n_open[t]] + t
-            before, onward = best[:, :n_open[t]].copy(), best[:, :n_open[t]]
-            for to in range(n_labels):
-                top, source = before[0] + self.moves[0, to], np.zeros(len(token), np.int8)
-                for label in range(1, n_labels):
-                    other = before[label] + self.moves[label, to]
-                    source[other > top] = label
-                    np.maximum(top, other, out=top)
-                came_from[to, token] = source
-                onward[to] = top + scores[to, token]
+        n_pieces = -(-lengths // piece)
+        number = np.arange(n_pieces.sum()) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+        first = np.repeat(np.cumsum(lengths) - lengths, n_pieces) + number * piece
+        length = np.minimum(np.repeat(lengths, n_pieces) - number * piece, piece)
+        later = np.flatnonzero(number)
+        opening, closing = scores[:, first], np.full(len(first), -1)
+        if len(later):
+            cut = np.flatnonzero(n_pieces > 1)
+            head = np.cumsum(n_pieces)[cut] - n_pieces[cut]
+            # Heads, then all later pieces once for each label before them.
+            begins = [opening[:, head], *(move[:, None] + opening[:, later] for move in self.moves)]
+            each = np.concatenate([head, np.tile(later, n_labels)])
+            ends = self.forward(scores, first[each], length[each], np.concatenate(begins, axis=1))[0]
+            total = ends[:, :len(head)].astype(float)
+            entered = ends[:, len(head):].reshape(n_labels, n_labels, -1).swapaxes(0, 1)  # (label before, last, piece)
+            place = np.zeros(len(first), int)
+            place[later] = np.arange(len(later))
+            came_from = np.zeros((n_labels, len(first)), int)
+            for step in range(1, n_pieces.max()):
+                open_now = np.flatnonzero(n_pieces[cut] > step)
+                onward = total[:, None, open_now] + entered[:, :, place[head[open_now] + step]]
+                came_from[:, head[open_now] + step] = onward.argmax(axis=0)
+                total[:, open_now] = onward.max(axis=0) - onward.max(axis=(0, 1))
+            last = total.argmax(axis=0)
+            for step in range(n_pieces.max() - 1, -1, -1):
+                open_now = np.flatnonzero(n_pieces[cut] > step)
+                closing[head[open_now] + step] = last[open_now]
+                last[open_now] = came_from[last[open_now], head[open_now] + step]
+            before = closing[later - 1]
+            opening[:, later] += self.moves[before].T
+        best, came_from = self.forward(scores, first, length, opening)
+        last = np.where(closing < 0, best.argmax(axis=0), closing)
         labels = np.zeros(len(features), np.int8)
-        last = best.argmax(axis=0)
-        for t in range(len(n_open) - 1, -1, -1):
-            token, now = first[:n_open[t]] + t, last[:n_open[t]]
+        order = np.argsort(-length, kind="stable")
+        first, length, last = first[order], length[order], last[order]
+        for t in range(length.max(initial=0) - 1, -1, -1):
+            n_open = np.searchsorted(-length, -t, side="left")
+            token, now = first[:n_open] + t, last[:n_open]
             labels[token] = now
-            last[:n_open[t]] = came_from[now, token]
+            last[:n_open] = came_from[now, token]
         return labels
+
+    def forward(self, scores: np.ndarray, first: np.ndarray, length: np.ndarray,
+                opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Best score of each last label (labels, sequences), and of each token the label before it.
+
+        ``opening`` holds the scores of each sequence's first token.
+        """
+        n_labels = len(self.moves)
+        order = np.argsort(-length, kind="stable")
+        first, length, best = first[order], length[order], opening[:, order]
+        came_from = np.zeros(scores.shape, np.int8)
+        for t in range(1, length.max(initial=0)):
+            n_open = np.searchsorted(-length, -t, side="left")
+            token = first[:n_open] + t
+            before = best[:, :n_open].copy()
+            top, source = before[0] + self.moves[0][:, None], np.zeros((n_labels, n_open), np.int8)
+            for label in range(1, n_labels):
+                other = before[label] + self.moves[label][:, None]
+                np.copyto(source, label, where=other > top)
+                np.maximum(top, other, out=top)
+            came_from[:, token] = source
+            best[:, :n_open] = top + scores[:, token]
+        ends = np.empty_like(best)
+        ends[:, order] = best
+        return ends, came_from
