@@ -9,8 +9,11 @@ trained on pages laid out from lists of common container names.
 from __future__ import annotations
 
 import re
-from functools import cache
+from collections import Counter
+from functools import cache, lru_cache, reduce
 from html import unescape
+from operator import or_
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +34,10 @@ WORDS = re.compile(r"\w+")
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
              "sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Open elements that end where another of these begins.
+CELLS, ROWS, GROUPS = {"td", "th"}, {"tr"}, {"thead", "tbody", "tfoot", "caption", "colgroup"}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS, "th": CELLS, "tr": CELLS | ROWS,
+        **dict.fromkeys(GROUPS, CELLS | ROWS | GROUPS)}
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                      "ol p pre section table ul".split())
 
@@ -39,34 +46,55 @@ N_INPUTS = NAME_SIZE + WORD_SIZE + 3
 
 
 @cache
-def tag_names(markup: str) -> tuple[str, ...]:
-    """The tag and the words of its class, id and role."""
+def name_place(name: str) -> int:
+    return crc32(name.encode()) % NAME_SIZE
+
+
+@lru_cache(100_000)
+def name_bits(markup: str) -> int:
+    """The tag and the words of its class, id and role, each as a bit of one number."""
     named = " ".join("".join(found) for found in NAMES.findall(markup))
-    return (TAG.match(markup)[2].lower(), *(part.lower() for part in NAME_PARTS.findall(named)))
+    names = {TAG.match(markup)[2].lower(), *(part.lower() for part in NAME_PARTS.findall(named))}
+    return reduce(or_, (1 << name_place(name) for name in names))
+
 
+class Block(NamedTuple):
+    """A text block, the bits of the elements around it and how many of its characters are links."""
 
-def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(names of the enclosing elements, text, characters in links) of every block with text, in page order.
+    names: int
+    text: str
+    linked: int
 
-    Unclosed elements end with the element around them; a paragraph also ends where
-    another block begins.
+
+def page_blocks(html: str) -> list[Block]:
+    """Every block with text, in page order.
+
+    Unclosed elements end with the element around them; paragraphs, list items and
+    table cells also end where the next one begins.
     """
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    blocks: list[Block] = []
+    stack: list[tuple[str, int]] = []  # open elements that make blocks, with the bits of all down to them
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
+    link_depth = -1  # how many elements were open where the current link began
 
     def close_block() -> None:
         nonlocal linked
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            blocks.append((tuple(name for tag, names in stack if tag not in INLINE for name in names), text, linked))
+            blocks.append(Block(stack[-1][1] if stack else 0, text, linked))
         parts.clear()
         linked = 0
 
+    def close_element() -> str:
+        name = stack.pop()[0]
+        n_open[name] -= 1
+        return name
+
     for found in MARKUP.finditer(html):
         if found.start() > at:
             parts.append(html[at:found.start()])
-            if any(tag == "a" for tag, _ in stack[-3:]):
+            if link_depth >= 0:
                 linked += found.start() - at
         at = found.end()
         tag = TAG.match(found[0])
@@ -75,31 +103,28 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         name = tag[2].lower()
         if name == "br":
             parts.append(" ")
-        if name not in INLINE:
-            close_block()
+        if name == "a":
+            link_depth = -1 if tag[1] else len(stack)
+        if name in INLINE:
+            continue
+        close_block()
         if tag[1]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if depth is not None and (name not in INLINE or all(inner in INLINE for inner, _ in stack[depth:])):
-                del stack[depth:]
+            while n_open[name] and close_element() != name:
+                pass
         elif name not in VOID:
-            if name in ENDS_PARAGRAPH or name == "li":
-                ended = "li" if name == "li" else "p"
-                depth = next((k for k in range(len(stack) - 1, -1, -1)
-                              if stack[k][0] == ended or stack[k][0] not in INLINE), None)
-                if depth is not None and stack[depth][0] == ended:
-                    del stack[depth:]
-            stack.append((name, tag_names(found[0])))
+            if name in ENDS_PARAGRAPH or name in ENDS:
+                while stack and (stack[-1][0] == "p" or stack[-1][0] in ENDS.get(name, ())):
+                    close_element()
+            stack.append((name, name_bits(found[0]) | (stack[-1][1] if stack else 0)))
+            n_open[name] += 1
+        if len(stack) < link_depth:
+            link_depth = -1
     parts.append(html[at:])
     close_block()
     return blocks
 
 
-@cache
-def name_place(name: str) -> int:
-    return crc32(name.encode()) % NAME_SIZE
-
-
-def describe(pages: list[list[tuple[tuple[str, ...], str, int]]]) -> tuple[np.ndarray, np.ndarray]:
+def describe(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     """Inputs (blocks, pages, numbers) of the labeller, and where a page has a block."""
     inputs = np.zeros((max(map(len, pages), default=0), len(pages), N_INPUTS), np.float32)
     here = np.zeros(inputs.shape[:2], np.float32)
@@ -107,7 +132,8 @@ def describe(pages: list[list[tuple[tuple[str, ...], str, int]]]) -> tuple[np.nd
         here[:len(blocks), column] = 1
         for row, (names, text, linked) in enumerate(blocks):
             block = inputs[row, column]
-            block[[name_place(name) for name in names]] = 1
+            block[:NAME_SIZE] = np.unpackbits(np.frombuffer(names.to_bytes(NAME_SIZE // 8, "little"), np.uint8),
+                                              bitorder="little")
             words = WORDS.findall(text.lower())
             places = np.bincount([crc32(word.encode()) % WORD_SIZE for word in words], minlength=WORD_SIZE)
             block[NAME_SIZE:NAME_SIZE + WORD_SIZE] = 0.3 * places / max(1, len(words))
@@ -126,7 +152,9 @@ div class="recommended"|div class="ad"|div class="ads"|div class="advert"|div cl
 div class="promo"|div class="banner"|div class="ad-banner"|div class="notice"|div class="cookie-notice"|div id="cookie-banner"
 div class="consent"|div class="popup"|div class="modal"|div class="alert"|form|form class="search"|div class="newsletter"
 div class="subscribe"|div class="signup"|div class="login"|div class="comment"|div class="comments"|section class="comments"
-div id="comments"|li class="comment"|div class="reply"|div class="share"|div class="social"|div class="tags"|div class="pagination"
+div id="comments"|li class="comment"|ul class="comment-list"|div class="reply"|div class="replies"|section class="responses"
+div id="respond"|div class="discussion"|section class="feedback"|div class="opinions"|div class="reviews"|div id="thread"
+div class="share"|div class="social"|div class="tags"|div class="pagination"
 """.replace("\n", "|").strip("|").split("|")
 PLAIN = ["nav", "header", "footer", "aside", "form"]  # as common as all named ones together
 INSIDE = [name for name in AROUND if name.startswith(("aside", "div class", "form", "nav"))]
@@ -144,16 +172,28 @@ def laid_out_page(rng: np.random.Generator, vocabulary: np.ndarray) -> tuple[str
     words = lambda most: " ".join(vocabulary[(rng.integers(len(vocabulary)) + rng.zipf(
         pick([1.2, 1.5, 2.5, 9]), rng.integers(1, most))) % len(vocabulary)])
 
+    link = lambda text: f'<a href="/x">{text}</a>'
+    ended = lambda text: text + pick(["", ".", "."])
+
     def around(names: list[str]) -> None:
-        element = pick(names)
+        # Some containers have a name never seen before, or none.
+        element = pick(names) if rng.random() < 0.85 else pick(["div", "section", f'div class="{pick(vocabulary)}"'])
         blocks = rng.integers(1, 6)
         inner = pick(["li", "p", "div", "span"]) if blocks > 1 else "span"
-        texts = [f'<a href="/x">{words(4)}</a>' if rng.random() < 0.4 else words(pick([5, 15, 60])) + pick(["", "."])
+        texts = [link(words(4)) if rng.random() < 0.4 else words(pick([5, 15, 60])) + pick(["", "."])
                  for _ in range(blocks)]
-        labels.extend([False] * (1 if inner == "span" else blocks))
-        html.append(f"<{element}>" + " ".join(f"<{inner}>{text}</{inner}>" for text in texts)
+        headed = rng.random() < 0.25
+        labels.extend([False] * (headed + (1 if inner == "span" else blocks)))
+        html.append(f"<{element}>" + f"<h3>{words(4)}</h3>" * headed + " ".join(f"<{inner}>{text}</{inner}>" for text in texts)
                     + f"</{element.split()[0]}>")
 
+    def told() -> str:
+        """A text of the article, with links in some."""
+        parts = [words(pick([4, 30, 120])) for _ in range(rng.integers(1, 5))]
+        if rng.random() < 0.6:
+            return ended(parts[0])
+        return ended(" ".join(link(part) if rng.random() < 0.5 else part for part in parts))
+
     for _ in range(rng.integers(0, 5)):
         around(AROUND if rng.random() < 0.5 else PLAIN)
     element = pick(ARTICLE)
@@ -164,16 +204,23 @@ def laid_out_page(rng: np.random.Generator, vocabulary: np.ndarray) -> tuple[str
     for _ in range(rng.integers(1, 15)):
         if rng.random() < 0.08:
             around(INSIDE)
-        kind = pick(["p"] * 8 + ["h2", "li", "blockquote", "div", "pre", "td"])
-        html.append(f"<{kind}>{words(pick([4, 30, 120]))}{pick(["", ".", "."])}</{kind}>")
-        labels.append(True)
+        if rng.random() < 0.12:
+            outer, inner = pick([("ul", "li"), ("ol", "li"), ("table", "td"), ("table", "th"), ("dl", "dd"), ("dl", "dt")])
+            linked = rng.random() < 0.3
+            items = [link(words(5)) if linked else words(pick([3, 8, 20])) for _ in range(rng.integers(1, 7))]
+            html.append(f"<{outer}>" + "".join(f"<{inner}>{item}</{inner}>" for item in items) + f"</{outer}>")
+            labels.extend([True] * len(items))
+        else:
+            kind = pick(["p"] * 8 + ["h2", "blockquote", "div", "pre"])
+            html.append(f"<{kind}>{told()}</{kind}>")
+            labels.append(True)
     html.append(f"</{element.split()[0]}>")
     for _ in range(rng.integers(0, 5)):
         around(AROUND if rng.random() < 0.5 else PLAIN)
     return "".join(html), labels
 
 
-def train_labeller(n_pages: int = 960, batch: int = 32, rounds: int = 8, seed: int = 7) -> SequenceLabeller:
+def train_labeller(n_pages: int = 1280, batch: int = 32, rounds: int = 8, seed: int = 7) -> SequenceLabeller:
     """Fit the labeller to laid-out pages."""
     rng = np.random.default_rng(seed)
     vocabulary = invented_words(rng)

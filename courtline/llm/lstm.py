@@ -90,7 +90,7 @@ class SequenceLabeller:
         return [*slopes, (both * error[..., None]).sum(axis=(0, 1)), error.sum(keepdims=True)[0]]
 
     def train(self, batches: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int, rate: float = 0.02) -> None:
-        """Adam over batches of (inputs, here, target)."""
+        """Adam over batches of (inputs, here, target), with steps that shrink towards the end."""
         means, squares = [[np.zeros_like(value) for value in self.values] for _ in range(2)]
         number = 0
         for _ in range(rounds):
@@ -99,5 +99,6 @@ class SequenceLabeller:
                 for k, slope in enumerate(self.gradient(*batch)):
                     means[k] = 0.9 * means[k] + 0.1 * slope
                     squares[k] = 0.99 * squares[k] + 0.01 * slope**2
-                    self.values[k] = self.values[k] + rate * (means[k] / (1 - 0.9**number)) / (
+                    step = rate * (1 - (number - 1) / (rounds * len(batches)))
+                    self.values[k] = self.values[k] + step * (means[k] / (1 - 0.9**number)) / (
                         np.sqrt(squares[k] / (1 - 0.99**number)) + 1e-8)

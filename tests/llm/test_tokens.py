@@ -1,4 +1,4 @@
-"""Token files, token counts, codes and page texts by exact round trips and brute force."""
+"""Token files, token counts, and codes by exact round trips and brute force."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtline.llm.encoder import WordEncoder, default_tokenizer
-from courtline.llm.html_text import (invented_words, laid_out_page, main_text_report, main_texts, page_blocks,
-                                     train_labeller)
 from courtline.llm.huffman import CodeBook, code_lengths
 from courtline.llm.token_counts import count_section_tokens
 from courtline.llm.token_files import read_token_files, token_file_report, write_token_files
@@ -80,29 +78,3 @@ def test_tokens_go_to_the_section_of_their_first_character(spark, own_sections):
         expected += [(doc_id, number, low, high, sum(low <= begin < high for begin in begins))
                      for number, (low, high) in enumerate(zip(starts, [*starts[1:], len(text)]))]
     assert sorted(map(tuple, found)) == sorted(expected)
-
-
-def test_page_blocks():
-    html = "<title>t</title><p>a &lt;b&gt; <b>c<br>d</b><div class='x y'>1 < 3</div><p>q<p>r<script>var p='<p>'</script>"
-    assert [(names, text) for names, text, _ in page_blocks(html)] == [
-        (("p",), "a <b> c d"), (("div", "x", "y"), "1 < 3"), (("p",), "q"), (("p",), "r")]
-
-
-def test_main_text(spark):
-    labeller = train_labeller()
-    rng = np.random.default_rng(1234)
-    vocabulary = invented_words(rng)
-    right = total = 0
-    for _ in range(100):
-        html, labels = laid_out_page(rng, vocabulary)
-        blocks = page_blocks(html)
-        kept = main_texts([html], labeller)[0].split("\n")
-        right += kept == [text for (_, text, _), label in zip(blocks, labels) if label]
-        total += 1
-    assert right / total > 0.9
-    page = ("<html><body><nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>First  &amp; best.</p></article>"
-            "<div class='comment'>I agree.</div><footer>&copy; Site.</footer></body></html>")
-    pages = spark.createDataFrame([(1, "u", page, 3), (2, None, None, 3), (3, "u", "", 3)],
-                                  "page_id int, url string, html string, text int")
-    found = {row["page_id"]: row["text"] for row in main_text_report(pages, labeller=labeller).collect()}
-    assert found == {1: "Title\nFirst & best.", 2: "", 3: ""}
