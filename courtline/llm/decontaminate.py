@@ -1,38 +1,53 @@
 """Find benchmark items inside documents with a prefix-filtered containment join.
 
 Every window of an item (``window_words`` consecutive words, or the whole item if
-it is shorter) must stand in the document word for word. For full containment the
-necessary prefix of a window, its words ordered from rare to common, is its rarest
-word alone, so documents are joined on that word only. The word's place in the
-window fixes where the window must lie in the document; windows that would start
-before or end after the text are dropped and the rest are compared exactly.
+it is shorter) must stand in the document word for word. A window is seen as its
+shingles of three consecutive words. For full containment the necessary prefix of
+its shingles, ordered from rare to common, is the rarest alone, so documents are
+joined on that shingle only. Its place in the window fixes where the window must lie
+in the document; windows that would start before or end after the text are dropped
+and the rest are compared exactly.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.words import words
 from courtline.session import run_dir, write_table
 
 
-def item_windows(items: DataFrame, id_column: str, text_column: str, window_words: int) -> DataFrame:
-    """One row per distinct window of the items: ``item`` ids' list and ``window`` words."""
+SHINGLE_WORDS = 3
+
+
+def item_words(items: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Id (as text) and words of every item that has words."""
     split = items.select(F.col(id_column).cast("string").alias("item"), words(F.col(text_column)).alias("words"))
-    split = split.where(F.size("words") > 0)
+    return split.where(F.size("words") > 0)
+
+
+def item_windows(split: DataFrame, window_words: int) -> DataFrame:
+    """One row per window of an item: ``item``, ``window`` and its number, the same for equal windows."""
     last = F.greatest(F.size("words") - window_words + 1, F.lit(1))
-    return (split.select("item", F.explode(F.transform(
-                F.sequence(F.lit(1), last), lambda i: F.slice("words", i, window_words))).alias("window"))
-            .groupBy("window").agg(F.collect_set("item").alias("items"), F.count("*").alias("n_found")))
+    windows = split.select("item", F.explode(F.transform(
+        F.sequence(F.lit(1), last), lambda i: F.slice("words", i, window_words))).alias("window"))
+    # Two hashes, since numbers stand for windows where items are listed.
+    return windows.withColumn("number", F.struct(F.xxhash64("window"), F.hash("window")))
+
+
+def shingle_hash(text_words: Column, at: Column, shingle_words: int) -> Column:
+    """Hash of the ``shingle_words`` words from ``at`` on; of those left at the end of the text."""
+    return F.xxhash64(*(F.get(text_words, at + k) for k in range(shingle_words)))
 
 
-def word_counts(docs: DataFrame, text_column: str, vocabulary: DataFrame) -> DataFrame:
-    """How often each word hash of ``vocabulary`` stands in all documents."""
-    said = docs.select(F.explode(words(F.col(text_column))).alias("word")).select(F.xxhash64("word").alias("word_hash"))
-    return said.join(F.broadcast(vocabulary), "word_hash", "left_semi").groupBy("word_hash").count()
+def document_shingles(split: DataFrame, sizes: list[int]) -> DataFrame:
+    """One row per place and size, with the shingle's ``hash``; a single row for a text without words."""
+    placed = split.select("*", F.posexplode_outer("words").alias("at", "word")).drop("word")
+    hashes = [shingle_hash(F.col("words"), F.col("at"), size) for size in sizes]
+    return placed.withColumn("hash", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
 
 
 def contained_windows(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -49,39 +64,46 @@ def contained_windows(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     repeated or null document ids keep one result each; other columns are ignored.
     """
     spark = docs.sparkSession
-    windows = write_table(item_windows(items, item_id_column, item_text_column, window_words),
+    members = write_table(item_windows(item_words(items, item_id_column, item_text_column), window_words),
                           run_dir(spark, "item-windows"))
-    n_blocks = max(1, -(-windows.count() // block_windows))
-    block_of = lambda column: F.pmod(F.xxhash64(column), F.lit(n_blocks))
+    shingle_words = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
+    windows = members.select("number", "window", shingle_words.alias("shingle_words")).distinct()
+    sizes = {row["shingle_words"]: row["count"] for row in windows.groupBy("shingle_words").count().collect()}
+    n_blocks = max(1, -(-sum(sizes.values()) // block_windows))
 
     split = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                         words(F.col(text_column)).alias("words"))
-    placed = (split.select("row", "id", "words", F.size("words").alias("n_words"),
-                           F.posexplode_outer("words").alias("at", "word"))
-              .withColumn("doc_hash", F.xxhash64("word")))
+    said = document_shingles(split, sorted(sizes) or [1])
+    hash_by_size = reduce(lambda other, size: F.when(
+        F.col("shingle_words") == size, shingle_hash(F.col("window"), F.col("offset"), size)).otherwise(other),
+        range(1, SHINGLE_WORDS + 1), F.lit(None))
     passes = []
-    for number in range(n_blocks):
-        block = windows.where(block_of("window") == number)
-        members = block.select("window", "items", F.posexplode("window").alias("offset", "word")).select(
-            "window", "items", "offset", F.xxhash64("word").alias("word_hash"))
-        counts = word_counts(docs, text_column, members.select("word_hash").distinct())
-        rarest = F.min_by(F.struct("offset", "word_hash"),
-                          F.struct(F.coalesce("count", F.lit(0)), F.col("word_hash"), F.col("offset")))
-        prefixes = (members.join(F.broadcast(counts), "word_hash", "left")
-                    .groupBy("window").agg(F.first("items").alias("items"), rarest.alias("prefix"))
-                    .select("window", "items", "prefix.offset", "prefix.word_hash", F.size("window").alias("length")))
+    for block in range(n_blocks):
+        shingles = (windows.where(F.pmod(F.xxhash64("window"), F.lit(n_blocks)) == block)
+                    .select("*", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("shingle_words"))).alias("offset"))
+                    .withColumn("hash", hash_by_size))
+        counts = (said.select("hash").join(F.broadcast(shingles.select("hash").distinct()), "hash", "left_semi")
+                  .groupBy("hash").count())
+        rarest = F.min_by(F.struct("offset", "hash"), F.struct(F.coalesce("count", F.lit(0)), "hash", "offset"))
+        prefixes = (shingles.join(F.broadcast(counts), "hash", "left")
+                    .groupBy("number").agg(F.first("window").alias("window"), rarest.alias("prefix"))
+                    .select("number", "window", F.size("window").alias("length"), "prefix.offset",
+                            F.col("prefix.hash").alias("prefix_hash")))
         start = F.col("at") - F.col("offset")
-        stands = ((start >= 0) & (start + F.col("length") <= F.col("n_words"))
+        stands = ((start >= 0) & (start + F.col("length") <= F.size("words"))
                   & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")) == F.col("window")))
-        passes.append(placed.join(F.broadcast(prefixes), (F.col("doc_hash") == F.col("word_hash")) & stands, "left")
-                      .where(F.col("items").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
-                      .select("row", "id", "n_words", "items",
-                              F.when(F.col("items").isNotNull(), F.struct(start.alias("start"), "length")).alias("span")))
-    found = reduce(DataFrame.unionAll, passes)
-    return found.groupBy("row").agg(
-        F.first("id").alias(id_column), F.first("n_words").cast("long").alias("n_words"),
-        F.array_sort(F.collect_set("span")).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")).drop("row")
+        passes.append(said.join(F.broadcast(prefixes), (F.col("hash") == F.col("prefix_hash")) & stands, "left")
+                      .where(F.col("number").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
+                      .select("row", "id", F.size("words").alias("n_words"), "number",
+                              F.when(F.col("number").isNotNull(), F.struct(start.alias("start"), "length")).alias("span")))
+    found = write_table(reduce(DataFrame.unionAll, passes), run_dir(spark, "found-windows"))
+    listed = (found.where("number is not null").select("row", "number").distinct()
+              .join(members.where("item is not null").select("number", "item").distinct(), "number")
+              .groupBy("row").agg(F.collect_set("item").alias("items")))
+    return (found.groupBy("row").agg(F.first("id").alias(id_column), F.first("n_words").cast("long").alias("n_words"),
+                                     F.array_sort(F.collect_set("span")).alias("spans"))
+            .join(listed, "row", "left")
+            .withColumn("items", F.coalesce("items", F.array().cast("array<string>"))).drop("row"))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
