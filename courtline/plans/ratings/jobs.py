@@ -24,7 +24,7 @@ STEP = 20.0
 SPREAD = 400.0
 BLOCK_GAMES = 500_000
 RUNS = 10_000
-TEAMS_IN_MEMORY = 1000
+RUNS_TOGETHER = 500
 
 SIDES = ["home_team_id", "visitor_team_id"]
 
@@ -115,44 +115,29 @@ def team_elo_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- season simulation
 
-def play_games(seed: int, runs: int):
-    """A function that plays every game ``runs`` times and adds up each team's wins by run.
-    A game's outcomes follow from its id alone, however games are dealt over tasks."""
-
-    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wins: dict[int, np.ndarray] = {}
-
-        def packed() -> pd.DataFrame:
-            found = pd.DataFrame({"team_id": list(wins), "wins": [total.tobytes() for total in wins.values()]})
-            wins.clear()
-            return found
-
-        for batch in batches:
-            for game, home, away, expected in zip(*(batch[c].tolist() for c in ["game_id", *SIDES, "expected_home"])):
-                won = np.random.default_rng([seed, game % (1 << 64)]).random(runs) < expected
-                for team, gained in ((home, won), (away, ~won)):
-                    wins[team] = wins.get(team, np.zeros(runs, np.int32)) + gained
-                if len(wins) >= TEAMS_IN_MEMORY:
-                    yield packed()
-        if wins:
-            yield packed()
+def play_season(seed: int, runs: int):
+    """A function that plays a team's remaining games ``runs`` times and gives its wins by run, in
+    parts of ``RUNS_TOGETHER`` runs. A game's outcomes follow from its id alone, so both of its
+    teams see the same ones wherever they are played."""
+
+    def play(team: pd.DataFrame) -> pd.DataFrame:
+        wins = np.full(runs, team["wins_now"].iloc[0], np.int32)
+        to_play = team[team["game_id"].notna()]
+        for game, at_home, expected in zip(*(to_play[c].tolist() for c in ["game_id", "at_home", "expected_home"])):
+            won = np.random.default_rng([seed, game % (1 << 64)]).random(runs) < expected
+            wins += won if at_home else ~won
+        starts = range(0, runs, RUNS_TOGETHER)
+        return pd.DataFrame({"conference": team["conference"].iloc[0], "team_id": team["team_id"].iloc[0], "part": starts,
+                             "wins": [wins[start:start + RUNS_TOGETHER].tobytes() for start in starts]})
 
     return play
 
 
-def first_shares(runs: int):
-    """A function that gives each team of a conference its share of first places; ties share one."""
-
-    def shares(conference: pd.DataFrame) -> pd.DataFrame:
-        totals = {team: np.full(runs, won, np.int32) for team, won in zip(conference["team_id"], conference["wins_now"])}
-        for team, wins in zip(conference["team_id"], conference["wins"]):
-            if wins is not None:
-                totals[team] += np.frombuffer(wins, np.int32)
-        table = np.stack(list(totals.values()))
-        first = table == table.max(axis=0)
-        return pd.DataFrame({"team_id": list(totals), "first_share": (first / first.sum(axis=0)).mean(axis=1)})
-
-    return shares
+def first_places(conference: pd.DataFrame) -> pd.DataFrame:
+    """First places of each team of a conference over one part of the runs; ties share one."""
+    table = np.stack([np.frombuffer(wins, np.int32) for wins in conference["wins"]])
+    first = table == table.max(axis=0)
+    return pd.DataFrame({"team_id": conference["team_id"], "firsts": (first / first.sum(axis=0)).sum(axis=1)})
 
 
 def simulate_season(g: DataFrame, st: DataFrame, season: int, cut: dt.date, runs: int = RUNS, seed: int = 42) -> DataFrame:
@@ -187,9 +172,13 @@ def simulate_season(g: DataFrame, st: DataFrame, season: int, cut: dt.date, runs
     conferences = (st.where((F.col("season_id") == f"2{season}") & (day < F.lit(cut)))
                    .groupBy("team_id").agg(F.max_by("conference", day).alias("conference")))
     teams = write_table(teams.join(conferences, "team_id", "left"), run_dir(g.sparkSession, "season_teams"))
-    wins = left.mapInPandas(play_games(seed, runs), "team_id bigint, wins binary")
-    shares = (teams.where("conference IS NOT NULL").join(wins, "team_id", "left").select("conference", "team_id", "wins_now", "wins")
-              .groupBy("conference").applyInPandas(first_shares(runs), "team_id bigint, first_share double"))
+    sides = left.select("game_id", "expected_home", F.inline(F.array(*[
+        F.struct(F.col(side).alias("team_id"), F.lit(side == SIDES[0]).alias("at_home")) for side in SIDES])))
+    wins = (teams.where("conference IS NOT NULL").select("conference", "team_id", "wins_now").join(sides, "team_id", "left")
+            .groupBy("team_id").applyInPandas(play_season(seed, runs), "conference string, team_id bigint, part int, wins binary"))
+    shares = (wins.groupBy("conference", "part").applyInPandas(first_places, "team_id bigint, firsts double")
+              .groupBy("team_id").agg(F.array_sort(F.collect_list("firsts")).alias("firsts"))
+              .select("team_id", (F.aggregate("firsts", F.lit(0.0), lambda total, part: total + part) / runs).alias("first_share")))
     return teams.join(shares, "team_id", "left").select(
         "team_id", "conference", "wins_now", "games_left", "expected_wins", "first_share")
 

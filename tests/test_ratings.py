@@ -95,3 +95,16 @@ def test_simulation_against_all_outcomes(spark):
 
     changed = games.repartition(5).withColumn("pts_home", F.when(F.col("game_date") >= F.lit(cut), 500.0).otherwise(F.col("pts_home")))
     assert {row["team_id"]: row for row in jobs.simulate_season(changed, st, 2020, cut).collect()} == found
+
+
+def test_simulated_wins_are_not_broadcast(spark):
+    st = spark.createDataFrame([(1, "22020", "2020-10-01", "a")], "team_id long, season_id string, standings_date string, conference string")
+    plan = jobs.simulate_season(spark.createDataFrame(league(), GAMES), st, 2020, dt.date(2020, 11, 1))._jdf.queryExecution().executedPlan().toString()
+    assert "play(" in plan
+    # A step stands above its inputs. Only the shares, one number per team, may be broadcast.
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    lines = plan.splitlines()
+    for at, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            inputs = itertools.takewhile(lambda below: depth(below) > depth(line), lines[at + 1:])
+            assert "play(" not in next((below for below in inputs if "InPandas" in below), "")
