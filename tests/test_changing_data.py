@@ -57,6 +57,18 @@ def test_streams_resume_after_a_failed_batch(spark, data_root, tmp_path, monkeyp
     assert key(job(spark, str(tmp_path), out)) == expected
 
 
+@pytest.mark.parametrize("name, job", [("game_details", feeds.box_stream_dedup)])
+def test_batches_do_not_grow_with_the_number_of_files(spark, data_root, tmp_path, monkeypatch, name, job):
+    in_parts(spark, data_root, tmp_path, name, 11)
+    run_to_end, epochs = feeds.run_to_end, []
+    monkeypatch.setattr(feeds, "run_to_end", lambda rows, sink, checkpoint: run_to_end(
+        rows, lambda batch, epoch: epochs.append(epoch) or sink(batch, epoch), checkpoint))
+    key = lambda frame: sorted(map(repr, frame.collect()))
+    found = key(job(spark, str(tmp_path)))
+    assert 1 < len(epochs) <= feeds.BACKLOG_BATCHES
+    assert found == key(job(spark, f"{data_root}/sf0.001"))
+
+
 def test_curated_games_keep_earlier_rows(spark, data_root, tmp_path):
     table = spark.read.parquet(f"{data_root}/sf0.001/games.parquet")
     for night, rows in enumerate([table.where("season % 2 = 0"), table.where("season % 2 = 1")]):
