@@ -59,6 +59,7 @@ def test_streams_resume_after_a_failed_batch(spark, data_root, tmp_path, monkeyp
 
 @pytest.mark.parametrize("name, job", [
     ("game_details", feeds.box_stream_dedup), ("game_details", feeds.box_stream_team_totals),
+    ("games", feeds.games_stream_upsert),
 ])
 def test_batches_do_not_grow_with_the_number_of_files(spark, data_root, tmp_path, monkeypatch, name, job):
     in_parts(spark, data_root, tmp_path, name, 11)
