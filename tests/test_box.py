@@ -25,6 +25,8 @@ def test_whole_box_rows_are_shuffled_once(spark, data_root, no_broadcast):
     folder = f"{data_root}/sf0.001"
     # One shuffle of the box rows and two of the games.
     assert shuffles(jobs.check_box(box(spark, folder), games(spark, folder))) == 3
+    # The season means need one more.
+    assert shuffles(jobs.player_season_stats(spark, folder)) == 4
 
 
 def test_clean_and_quarantined_rows_are_the_distinct_rows(spark, data_root, tmp_path):
