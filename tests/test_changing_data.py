@@ -72,6 +72,20 @@ def test_batches_do_not_grow_with_the_number_of_files(spark, data_root, tmp_path
     assert found == key(job(spark, f"{data_root}/sf0.001"))
 
 
+def test_team_totals_keep_only_what_they_sum(spark, tmp_path):
+    row = lambda player, **stats: (1, 7, player, stats.get("min"), stats.get("pts"), stats.get("reb"))
+    files = [[row(1, min="12:00", pts=5.0), row(1, min="12:00", reb=5.0), row(2)],
+             [row(1, min="12:00", pts=5.0), row(3, pts=float("nan"))]]  # the first row again, in a later batch
+    for rows in files:
+        (spark.createDataFrame(rows, "game_id long, team_id long, player_id long, min string, pts double, reb double")
+         .coalesce(1).write.mode("append").parquet(f"{tmp_path}/game_details.parquet"))
+    found = feeds.box_stream_team_totals(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 3, 1, 5.0, 5.0, 0.0)]
+    logs = {path.parent.parent for path in (tmp_path / "out").glob("**/epoch=*/*.parquet")}
+    kept = {name for log in logs for name in spark.read.parquet(str(log)).columns}
+    assert "pts" in kept and not kept & {"player_name", "comment", "fgm", "plus_minus"}
+
+
 def test_curated_games_keep_earlier_rows(spark, data_root, tmp_path):
     table = spark.read.parquet(f"{data_root}/sf0.001/games.parquet")
     for night, rows in enumerate([table.where("season % 2 = 0"), table.where("season % 2 = 1")]):
