@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import nan_to_null
-from courtline.operators.sequence import sequence_windows
-from courtline.plans.common import box, completed, games, latest_games, number_history, role_entries
+from courtline.operators.sequence import positions, sequence_windows
+from courtline.plans.common import box, completed, games, latest_games, role_entries
 from courtline.session import run_dir, write_table
 
 FORM_GAMES = 5
@@ -28,21 +28,18 @@ def rolling_form(b: DataFrame, g: DataFrame, n: int = FORM_GAMES) -> DataFrame:
     """Per (game, player) listed in a known game: whether the player played, the game's own
     statistics, and their means over the up to ``n`` games before it that the player played.
 
-    Games played are numbered per player, so the look-back counts only those, while every
-    listed game has a row: it reads the form that the last game played left behind.
+    Games played are counted per player, so a row's form is that of the games whose count
+    is up to ``n`` below its own, however many listed games without play lie between.
     """
-    listed = merged_box(b, ["game_id", "player_id"], FORM_STATS).join(
+    narrow = b.select("game_id", "player_id", F.when(F.col("min").isNotNull(), True).alias("min"), *FORM_STATS)
+    # Dealt by game, rows are merged and meet their game without another shuffle.
+    listed = merged_box(narrow.repartition("game_id"), ["game_id", "player_id"], FORM_STATS).join(
         latest_games(g).select("game_id", "game_date"), "game_id")
-    numbered = number_history(listed, ["player_id"], ["game_date", "game_id"])
-    counted = sequence_windows(numbered, ["player_id"], "pos", running={
-        "played_before": (F.col("played").cast("bigint"), "sum", False)})
-    counted = write_table(counted.drop("pos"), run_dir(b.sparkSession, "player_games"))
-    left_behind = sequence_windows(counted.where("played"), ["player_id"], "played_before", n - 1, recent=lambda w: {
-        f"{c}_form": F.avg(c).over(w.rowsBetween(1 - n, 0)) for c in FORM_STATS})
-    left_behind = left_behind.select("player_id", (F.col("played_before") + 1).alias("played_before"),
-                                     *[f"{c}_form" for c in FORM_STATS])
-    return (counted.join(left_behind, ["player_id", "played_before"], "left")
-            .withColumn("games_before", F.least("played_before", F.lit(n)).cast("int")))
+    listed = write_table(listed, run_dir(b.sparkSession, "player_games"))
+    counted = positions(listed, ["player_id"], ["game_date", "game_id"], F.year("game_date"), "played_before", F.col("played"))
+    return sequence_windows(counted, ["player_id"], "played_before", n, recent=lambda w: {
+        f"{c}_form": F.avg(F.when(F.col("played"), F.col(c))).over(w.rangeBetween(-n, -1)) for c in FORM_STATS
+    }).withColumn("games_before", F.least("played_before", F.lit(n)).cast("int"))
 
 
 def player_rolling_form(spark: SparkSession, folder: str, n: int = FORM_GAMES) -> DataFrame:

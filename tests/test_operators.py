@@ -103,6 +103,30 @@ def test_sequence_windows_equal_plain_windows(spark):
     assert keyed(got) == keyed(want)
 
 
+def test_offsets_join_rows_where_they_are(spark):
+    """Numbering and windows shuffle their rows once; what joins them are small tables of offsets."""
+    rows = spark.range(100).select((F.col("id") % 3).alias("key"), "id")
+    numbered = positions(rows, ["key"], ["id"], F.floor(F.col("id") / 10))
+    summed = sequence_windows(rows, ["key"], "id", running={"total": (F.col("id"), "sum", True)})
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans = [table._jdf.queryExecution().executedPlan().toString() for table in (numbered, summed)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    # The rows, their counts, these by key, and the offsets.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [4, 4]
+
+
+def test_positions_can_count_rows_that_meet_a_condition(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice([1, 2, None]), rnd.randint(0, 60), i, rnd.choice([True, False, None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "key int, day int, id int, good boolean")
+    got = positions(df, ["key"], ["day", "id"], F.floor(F.col("day") / 5), "before", F.col("good"))
+    want = {i: sum(1 for k, d, j, good in rows if k == key and (d, j) < (day, i) and good) for key, day, i, _ in rows}
+    assert {r["id"]: r["before"] for r in got.collect()} == want
+
+
 def test_latest_per_key_and_merge(spark):
     rows = [(1, 10, "a"), (1, 30, "c"), (1, 20, "b"), (2, 5, "x"), (2, 5, "x"), (None, 1, "n")]
     df = spark.createDataFrame(rows, "k int, t int, v string")
