@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.sequence import positions, sequence_windows
-from courtline.plans.common import box, completed, games, latest_games, number_history
+from courtline.plans.common import box, completed, games, latest_games
 from courtline.plans.games.jobs import date_cut, with_time_split
 from courtline.plans.players.jobs import merged_box, rolling_form
 from courtline.session import run_dir, write_table
@@ -76,7 +76,10 @@ def points_rows(b: DataFrame, g: DataFrame) -> DataFrame:
     last few, over the last ``LONG_FORM`` and over all of them, and how many there are."""
     form = rolling_form(b, g).where(F.col("played") & F.col("pts").isNotNull()).select(
         "game_id", "player_id", "game_date", "pts", "pts_form", "reb_form", "ast_form")
-    numbered = number_history(form, ["player_id"], ["game_date", "game_id"])
+    # Numbering and running sums read their rows twice, so each step is written once.
+    base = run_dir(b.sparkSession, "player_form")
+    form = write_table(form, f"{base}/form")
+    numbered = write_table(positions(form, ["player_id"], ["game_date", "game_id"], F.year("game_date")), f"{base}/numbered")
     out = sequence_windows(
         numbered, ["player_id"], "pos", LONG_FORM,
         recent=lambda w: {"pts_long": F.avg("pts").over(w.rowsBetween(-LONG_FORM, -1))},
